@@ -205,11 +205,16 @@ def last_reading(entries: Column, spn: str) -> Column:
 
 def distinct_last_readings(entries: Column) -> Column:
     """One (spn, value) per distinct key, the value from the last block holding it."""
-    keys = F.array_distinct(F.transform(entries, lambda e: e["key"]))
-    return F.transform(
-        keys,
-        lambda k: F.struct(
-            k.alias("spn"),
-            F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"].alias("value"),
-        ),
-    )
+
+    def per_key(es: Column) -> Column:
+        keys = F.array_distinct(F.transform(es, lambda e: e["key"]))
+        return F.transform(
+            keys,
+            lambda k: F.struct(
+                k.alias("spn"),
+                F.element_at(F.filter(es, lambda e: e["key"] == k), -1)["value"].alias("value"),
+            ),
+        )
+
+    # Bound once: ``entries`` is read inside a lambda that runs per key.
+    return let(entries, per_key)

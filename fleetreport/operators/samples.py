@@ -84,13 +84,30 @@ def record_reject_reason(view: Column, horse_power: Column) -> Column:
 
 
 def readings(view: Column, params: list[Parameter]) -> Column:
-    """One rendered reading per catalogue parameter ('' when no block holds it)."""
-    return J.let(
-        J.reading_entries(view["blocks"]),
-        lambda entries: F.array(*[J.last_reading(F.coalesce(entries, F.array()), p.spn) for p in params])
-        if params
-        else F.array().cast("array<string>"),
-    )
+    """One rendered reading per catalogue parameter ('' when no block holds it).
+
+    Readings outside the catalogue are dropped first; each remaining key is
+    rendered once and looked up through a map, so the cost per record grows
+    with the keys it holds, not with keys times catalogue size.
+    """
+    if not params:
+        return F.array().cast("array<string>")
+    wanted = F.array(*[F.lit(p.spn) for p in params])
+
+    def from_entries(entries: Column) -> Column:
+        kept = F.filter(entries, lambda e: F.array_contains(wanted, e["key"]))
+        rendered = F.transform(
+            J.distinct_last_readings(kept),
+            lambda r: F.struct(r["spn"].alias("key"), F.coalesce(J.render_value(r["value"]), F.lit("None")).alias("value")),
+        )
+        # Bound with let: an expression used inside a lambda would otherwise be
+        # evaluated again for every catalogue entry.
+        return J.let(
+            F.map_from_entries(rendered),
+            lambda lookup: F.transform(wanted, lambda s: F.coalesce(F.try_element_at(lookup, s), F.lit(""))),
+        )
+
+    return J.let(F.coalesce(J.reading_entries(view["blocks"]), F.array()), from_entries)
 
 
 def data_line(view: Column, horse_power: Column, reading_values: Column, quote: bool = True) -> Column:

@@ -155,7 +155,9 @@ def uncatalogued_spns(spark: SparkSession, folder: str) -> DataFrame:
 def _readable_records(spark: SparkSession, folder: str) -> tuple[DataFrame, list[cat.Parameter]]:
     params = parameters(spark, folder)
     staged = stg.staged_records(*_inputs(spark, folder), keep_ids=True)
-    lined = rep.with_lines(staged, params).where(F.col("line").isNotNull())
+    # Filter on the cheap condition behind a data line, not on the line itself,
+    # so the rendering expressions are evaluated once, in the projection.
+    lined = rep.with_lines(staged, params).where(F.col("reject_reason").isNull() & ~F.col("skipped"))
     return lined, params
 
 
