@@ -23,6 +23,27 @@ def parse_json_text(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+# A JSON string token (unrolled, possessive: no deep regex recursion on long
+# strings) or a number token starting with -0.
+_STRING_OR_MINUS_ZERO = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-0(?:\.[0-9]*)?(?:[eE][-+]?[0-9]+)?)'
+# A marked number token that is a negative zero with a fraction or exponent.
+_MARKED_FLOAT_MINUS_ZERO = "\u0001-0(?:\\.0+|(?:\\.0*)?[eE][-+]?[0-9]+)\u0002"
+
+
+def parse_readings_json(text: Column) -> Column:
+    """Parse samples JSON, keeping the sign of a negative zero such as ``-0.0``.
+
+    The VARIANT parser stores ``-0.0`` as a decimal, which has no negative
+    zero, while the report prints it as ``-0.0``.  Number tokens that are a
+    negative zero are rewritten outside strings to an exponent form that the
+    parser keeps as a double; other text is untouched.
+    """
+    marked = F.regexp_replace(text, _STRING_OR_MINUS_ZERO, "$1\u0001$2\u0002")
+    widened = F.regexp_replace(marked, _MARKED_FLOAT_MINUS_ZERO, "-0.0e-999")
+    cleaned = F.regexp_replace(widened, "[\u0001\u0002]", "")
+    return F.try_parse_json(F.when(text.contains("-0"), cleaned).otherwise(text))
+
+
 def as_array(v: Column) -> Column:
     """The elements of a JSON array as ``array<variant>``; null for other values."""
     return F.try_variant_get(v, "$", "array<variant>")

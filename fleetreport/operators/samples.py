@@ -41,7 +41,7 @@ def sample_view(samples: Column) -> Column:
             ),
         )
 
-    return J.let(J.parse_json_text(samples), from_parsed)
+    return J.let(J.parse_readings_json(samples), from_parsed)
 
 
 def _view(samples: Column, parsed: Column, arr: Column, first: Column, block_list: Column) -> Column:
