@@ -9,8 +9,14 @@ DataFrames are defined.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
+# Session setting naming the folder that jobs write their outputs under.
+OUTPUT_ROOT_CONF = "fleetreport.output.root"
+
 # Settings applied by configure(); values chosen for large daily batches.
 SESSION_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -42,3 +48,19 @@ def shared_checkpoint_root(spark: SparkSession) -> str:
             "(for example an HDFS or object-store path) before running this job"
         )
     return root.rstrip("/")
+
+
+def output_root(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one job's outputs, on storage the whole cluster shares.
+
+    Taken from ``fleetreport.output.root``, else below ``spark.checkpoint.dir``.
+    Only a local-mode session, where driver and executors share one machine,
+    may fall back to a new temporary folder.
+    """
+    run = f"{purpose}-{uuid.uuid4().hex[:12]}"
+    base = spark.conf.get(OUTPUT_ROOT_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return f"{base.rstrip('/')}/fleetreport/{run}"
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"fleetreport-{purpose}-")
+    raise RuntimeError(f"set {OUTPUT_ROOT_CONF} or spark.checkpoint.dir to a shared folder before writing outputs")
