@@ -167,3 +167,27 @@ def assert_unique_paths(reports: DataFrame) -> None:
     clash = reports.groupBy("file_path").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(5).collect()
     if clash:
         raise ValueError("report paths claimed by more than one report: " + ", ".join(r.file_path for r in clash))
+
+
+def _report_scope(path: Column) -> tuple[Column, Column]:
+    folder = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    day = F.try_to_timestamp(F.regexp_extract(path, r"_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1), F.lit("yyyy-MM-dd")).cast("date")
+    return folder, day
+
+
+def stale_report_files(existing: DataFrame, produced: DataFrame) -> DataFrame:
+    """Existing report files in a folder and day that a rerun covers, under a name the rerun no longer writes.
+
+    ``existing`` lists file paths found under the report root; ``produced``
+    holds the rerun's file paths.  Typical cause: a late message changed the
+    last serial, so the day's report got a new name and the old file stayed.
+    """
+    e_folder, e_day = _report_scope(F.col("file_path"))
+    p_folder, p_day = _report_scope(F.col("file_path"))
+    old = existing.select("file_path", e_folder.alias("folder"), e_day.alias("run_date"))
+    new = produced.select(F.col("file_path").alias("current_path"), p_folder.alias("folder"), p_day.alias("run_date"))
+    current = new.groupBy("folder", "run_date").agg(F.array_sort(F.collect_set("current_path")).alias("current_paths"))
+    covered = old.join(current, ["folder", "run_date"], "inner")
+    return covered.where(~F.array_contains(F.col("current_paths"), F.col("file_path"))).select(
+        "file_path", "run_date", "current_paths"
+    )

@@ -404,3 +404,12 @@ def catalogue_columns(spark: SparkSession, folder: str) -> DataFrame:
 def header_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cat.header_lines(tables.catalogue(spark, folder))
 
+
+
+def stale_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Report files written earlier from staged files that a rerun from the messages no longer produces."""
+    from fleetreport.plans import staged
+
+    earlier = staged.staged_file_reports(spark, folder).select("file_path")
+    rerun = equipment_reports(spark, folder).select("file_path")
+    return rep.stale_report_files(earlier, rerun)
