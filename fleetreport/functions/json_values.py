@@ -141,7 +141,7 @@ def float_text(s: Column) -> Column:
     """
     return let(
         s,
-        lambda x: F.when(
+        lambda x: F.when(_plain_and_exact(x), _trim_fraction(x)).when(
             x.isNotNull(),
             _float_text_from_parts(
                 F.when(_significant_digits(x) > 15, x.try_cast("double").cast("string")).otherwise(x)
@@ -150,6 +150,17 @@ def float_text(s: Column) -> Column:
     )
 
 
+def _plain_and_exact(x: Column) -> Column:
+    """Plain decimal text of at most 15 digits between 1e-4 and 1e16: it already is the shortest form."""
+    return (F.length(x) <= 16) & x.rlike(r"^-?[0-9]+\.[0-9]+$") & ~x.rlike(r"^-?0\.0000")
+
+
+def _trim_fraction(x: Column) -> Column:
+    """Drop trailing fraction zeros, keeping one digit after the point: 76.50 -> 76.5, 100.00 -> 100.0."""
+    trimmed = F.regexp_replace(x, r"0+$", "")
+    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+
+
 def double_text(d: Column) -> Column:
     """Python ``repr`` of a DOUBLE column, e.g. 620.0 -> '620.0', 1e16 -> '1e+16'."""
     return float_text(d.cast("string"))

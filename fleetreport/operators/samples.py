@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetreport.functions import json_values as J
 from fleetreport.functions.text import csv_cell
 from fleetreport.operators.catalogue import Parameter
+from fleetreport.sources.tables import spread
 
 # Reasons a record yields no data line, in the order they are checked.
 RECORD_REJECT_REASONS = (
@@ -66,7 +67,7 @@ def with_sample_view(df: DataFrame, samples_col: str = "samples", name: str = "_
     The view is produced by a generator over a one-element array so that
     filters on its fields are not pushed below it and the JSON is parsed once.
     """
-    return df.select("*", F.explode(F.array(sample_view(F.col(samples_col)))).alias(name))
+    return spread(df).select("*", F.explode(F.array(sample_view(F.col(samples_col)))).alias(name))
 
 
 def record_reject_reason(view: Column, horse_power: Column) -> Column:

@@ -18,6 +18,7 @@ from fleetreport.operators.catalogue import Parameter
 from fleetreport.operators.reports import METADATA_FIELDS, header_text, metadata_text, ordered_body
 from fleetreport.operators.samples import with_data_line
 from fleetreport.schemas import METADATA_LINES, STAGED_COLUMNS
+from fleetreport.sources.tables import spread
 
 
 def parse_staged_lines(lines: DataFrame, path_col: str = "file_path") -> DataFrame:
@@ -29,7 +30,7 @@ def parse_staged_lines(lines: DataFrame, path_col: str = "file_path") -> DataFra
     lambda, which keeps the generated code small.
     """
     extra = ["landed_at"] if "landed_at" in lines.columns else []
-    parsed = lines.select(
+    parsed = spread(lines).select(
         F.col(path_col).alias("source_file"),
         "line_no",
         "line",

@@ -22,6 +22,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than the cluster has cores.
+
+    Per-row JSON parsing is the heavy part of most jobs; a small input stored
+    in few row groups would otherwise run on a few cores.  Large inputs already
+    have many splits and are returned unchanged, without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "telemetry_messages")
 
