@@ -303,7 +303,11 @@ def rerun_for_customer(messages, customers, groups, params, customer: str, first
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per folder day: landed, periodic, rejected and staged rows; report keys, reports, rejected reports."""
-    m, c, g = _inputs(spark, folder)
+    return summarise_runs(*_inputs(spark, folder))
+
+
+def summarise_runs(m: DataFrame, c: DataFrame, g: DataFrame) -> DataFrame:
+    """The run summary of the given landed messages, one row per folder day."""
     landed = (
         stg.with_run_date(m)
         .groupBy("run_date")
