@@ -143,13 +143,23 @@ def float_text(s: Column) -> Column:
         s,
         lambda x: F.when(_plain_and_exact(x), _trim_fraction(x)).when(
             x.isNotNull(),
-            _float_text_from_parts(
-                F.when(_significant_digits(x) > 15, x.try_cast("double").cast("string")).otherwise(x)
+            F.when(_significant_digits(x) > 15, _float_text_from_parts(shortest_scientific(x.try_cast("double")))).otherwise(
+                _float_text_from_parts(x)
             ),
         ),
     )
 
 
+def shortest_scientific(d: Column) -> Column:
+    """The shortest of the 15, 16 and 17 significant-digit forms of a double that reads back as it.
+
+    ``cast(double as string)`` on older JVMs can print one digit more than
+    needed; the nearest decimal with fewer digits is tried first instead.
+    """
+    forms = [F.format_string(f"%.{k}e", d) for k in (14, 15, 16)]
+    return F.when(forms[0].cast("double") == d, forms[0]).when(forms[1].cast("double") == d, forms[1]).otherwise(forms[2])
+
+
 def _plain_and_exact(x: Column) -> Column:
     """Plain decimal text of at most 15 digits between 1e-4 and 1e16: it already is the shortest form."""
     return (F.length(x) <= 16) & x.rlike(r"^-?[0-9]+\.[0-9]+$") & ~x.rlike(r"^-?0\.0000")
@@ -163,7 +173,14 @@ def _trim_fraction(x: Column) -> Column:
 
 def double_text(d: Column) -> Column:
     """Python ``repr`` of a DOUBLE column, e.g. 620.0 -> '620.0', 1e16 -> '1e+16'."""
-    return float_text(d.cast("string"))
+
+    def from_double(v: Column) -> Column:
+        plain = v.cast("string")
+        return F.when(_plain_and_exact(plain), _trim_fraction(plain)).when(
+            v.isNotNull(), _float_text_from_parts(shortest_scientific(v))
+        )
+
+    return let(d, from_double)
 
 
 def render_value(v: Column) -> Column:
@@ -185,7 +202,7 @@ def _render(v: Column, t: Column) -> Column:
         # while whole fractions such as 100.0 come back as short scale-0 decimals.
         .when((dec_scale == 0) & (dec_precision >= 19), as_text)
         .when(t.startswith("DECIMAL"), float_text(as_text))
-        .when(t.isin("DOUBLE", "FLOAT"), float_text(F.try_variant_get(v, "$", "double").cast("string")))
+        .when(t.isin("DOUBLE", "FLOAT"), double_text(F.try_variant_get(v, "$", "double")))
         .when(t.startswith("ARRAY") | t.startswith("OBJECT"), F.to_json(v))
         .otherwise(as_text)
     )
