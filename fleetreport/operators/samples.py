@@ -155,7 +155,10 @@ def with_data_line(
 def parse_samples(messages: DataFrame) -> DataFrame:
     """Kind of every message's samples text and its sample count."""
     return with_sample_view(messages.select("uuid", "source_file", "samples")).select(
-        "uuid", "source_file", F.col("_sv.kind").alias("kind"), F.col("_sv.n_samples").alias("n_samples")
+        "uuid",
+        "source_file",
+        F.col("_sv.kind").alias("kind"),
+        F.when(F.col("_sv.kind") == "array", F.col("_sv.n_samples")).alias("n_samples"),
     )
 
 

@@ -226,3 +226,81 @@ def daily_reports(staged, catalogue):
         )
         out[key] = (path, content, 14 + len(body))
     return out
+
+
+def json_type(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, (int, float)):
+        return "number"
+    return "array" if isinstance(v, list) else "object"
+
+
+def _loads(text):
+    if text is None:
+        return False, None
+    try:
+        return True, json.loads(text)
+    except ValueError:
+        return False, None
+
+
+def sample_rows(messages, catalogue_spns):
+    """Per message: parse_samples, first_sample, parameter_lookup, render_values and uncatalogued rows."""
+    kinds, firsts, lookups, renders = [], [], [], []
+    unknown = {}
+    for m in messages:
+        uid, src, text = m["uuid"], m["source_file"], m["samples"]
+        ok, arr = _loads(text)
+        if text is None:
+            kind = "null"
+        elif text == "":
+            kind = "blank"
+        elif not ok:
+            kind = "invalid"
+        elif not isinstance(arr, list):
+            kind = "not_array"
+        elif not arr:
+            kind = "empty"
+        else:
+            kind = "array"
+        kinds.append((uid, src, kind, len(arr) if kind == "array" else None))
+        if kind != "array":
+            continue
+        seen = {}
+        for s in arr:
+            if isinstance(s, dict) and isinstance(s.get("convertedEquipmentParameters"), list):
+                for b in s["convertedEquipmentParameters"]:
+                    if isinstance(b, dict) and isinstance(b.get("parameters"), dict):
+                        for k in b["parameters"]:
+                            seen[k] = seen.get(k, 0) + 1
+        for k, n in seen.items():
+            if k not in catalogue_spns:
+                u = unknown.setdefault(k, [0, 0])
+                u[0] += 1
+                u[1] += n
+        s0 = arr[0]
+        is_obj = isinstance(s0, dict)
+        has_time = is_obj and "dateTimestamp" in s0
+        blocks = s0.get("convertedEquipmentParameters") if is_obj else None
+        firsts.append(
+            (uid, src, "object" if is_obj else "other", has_time, render(s0["dateTimestamp"]) if has_time else None,
+             len(blocks) if isinstance(blocks, list) else None)
+        )
+        if not is_obj:
+            continue
+        last = {}
+        if isinstance(blocks, list):
+            for pos, b in enumerate(blocks):
+                if isinstance(b, dict) and isinstance(b.get("parameters"), dict):
+                    for k, v in b["parameters"].items():
+                        last[k] = v
+                        renders.append((uid, src, pos, k, json_type(v), render(v)))
+        for k, v in last.items():
+            lookups.append((uid, src, k, render(v)))
+    uncatalogued = [(k, v[0], v[1]) for k, v in unknown.items()]
+    return kinds, firsts, lookups, renders, uncatalogued
