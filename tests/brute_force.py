@@ -304,3 +304,47 @@ def sample_rows(messages, catalogue_spns):
             lookups.append((uid, src, k, render(v)))
     uncatalogued = [(k, v[0], v[1]) for k, v in unknown.items()]
     return kinds, firsts, lookups, renders, uncatalogued
+
+
+def staged_line_rows(lines, catalogue):
+    """rejected_records, ordered_series, data_lines, skip_empty_samples and inventory rows of staged lines."""
+    spns = [r["spn"] for r in sorted(catalogue, key=lambda r: r["position"])]
+    files = {}
+    for row in lines:
+        files.setdefault(row["file_path"], []).append(row)
+    rejected, ordered, data, skipped, inventory = [], [], [], [], []
+    for path, rows in files.items():
+        rows.sort(key=lambda r: r["line_no"])
+        records = []
+        blank = corrupt = 0
+        for r in rows:
+            if r["line"] == "":
+                blank += 1
+                continue
+            try:
+                obj = json.loads(r["line"])
+            except ValueError:
+                obj = None
+            if not isinstance(obj, dict):
+                corrupt += 1
+                rejected.append((path, r["line_no"], "corrupt line"))
+                continue
+            records.append((r["line_no"], obj))
+            reason, line = data_line(obj, spns)
+            if reason is not None:
+                rejected.append((path, r["line_no"], reason))
+            data.append((path, r["line_no"], line))
+            skipped.append((path, r["line_no"], field(obj, "samples") == ""))
+        by_time = sorted(records, key=lambda x: ((field(x[1], "frm_gen_ts") is not None, field(x[1], "frm_gen_ts") or ""), x[0]))
+        in_order = [ln for ln, _ in by_time] == [ln for ln, _ in records]
+        for seq, (ln, obj) in enumerate(by_time, start=1):
+            ordered.append((path, ln, field(obj, "frm_gen_ts"), seq, in_order))
+        segs = path.split("/")
+        try:
+            import datetime as _dt
+
+            day = _dt.date(int(segs[3]), int(segs[4]), int(segs[5]))
+        except (ValueError, IndexError):
+            day = None
+        inventory.append((path, segs[0], segs[1], segs[2], day, len(rows), blank, corrupt))
+    return rejected, ordered, data, skipped, inventory
