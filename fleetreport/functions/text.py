@@ -52,3 +52,10 @@ def day_prefix(run_date: date) -> str:
 def decode_object_key(key: Column) -> Column:
     """Percent-decode an object key as UTF-8 once; '+' stays '+'; malformed keys come back unchanged."""
     return F.coalesce(F.try_url_decode(F.replace(key, F.lit("+"), F.lit("%2B"))), key)
+
+
+def previous_day(spark) -> date:
+    """Yesterday in the session time zone: the default run date of the nightly jobs."""
+    from pyspark.sql import functions as F
+
+    return spark.range(1).select(F.date_sub(F.current_date(), 1).alias("d")).first().d

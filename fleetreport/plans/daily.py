@@ -417,3 +417,40 @@ def stale_report_files(spark: SparkSession, folder: str) -> DataFrame:
     earlier = staged.staged_file_reports(spark, folder).select("file_path")
     rerun = equipment_reports(spark, folder).select("file_path")
     return rep.stale_report_files(earlier, rerun)
+
+
+def equipment_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per equipment and folder day: rows landed, periodic, staged, giving a data line, and reports written.
+
+    Shows where an equipment's messages drop out between landing and the
+    report, so gaps in a day's report can be traced to filtering, master data
+    or unusable samples.  Equipment is identified by its id as landed.
+    """
+    m, c, g = _inputs(spark, folder)
+    params = parameters(spark, folder)
+    landed = (
+        stg.with_run_date(m)
+        .groupBy("equipmentid", "run_date")
+        .agg(
+            F.count(F.lit(1)).alias("landed"),
+            F.count(F.when(F.col("datasamplingconfigid").contains(stg.PERIODIC_TOKEN), 1)).alias("periodic"),
+        )
+    )
+    lined = rep.with_lines(stg.staged_records(m, c, g), params)
+    staged_counts = lined.groupBy("equipmentid", "run_date").agg(
+        F.count(F.lit(1)).alias("staged"),
+        F.count(F.when(F.col("reject_reason").isNull() & ~F.col("skipped"), 1)).alias("data_lines"),
+    )
+    reports = rep.equipment_reports(stg.staged_records(m, c, g), params)
+    written = reports.groupBy("equipmentid", "run_date").agg(F.count(F.lit(1)).alias("reports"))
+    zero = F.lit(0).cast("bigint")
+    out = landed.join(staged_counts, ["equipmentid", "run_date"], "left").join(written, ["equipmentid", "run_date"], "left")
+    return out.select(
+        "equipmentid",
+        "run_date",
+        F.col("landed").cast("bigint"),
+        F.col("periodic").cast("bigint"),
+        F.coalesce(F.col("staged"), zero).cast("bigint").alias("staged"),
+        F.coalesce(F.col("data_lines"), zero).cast("bigint").alias("data_lines"),
+        F.coalesce(F.col("reports"), zero).cast("bigint").alias("reports"),
+    )
