@@ -191,3 +191,83 @@ def stale_report_files(existing: DataFrame, produced: DataFrame) -> DataFrame:
     return covered.where(~F.array_contains(F.col("current_paths"), F.col("file_path"))).select(
         "file_path", "run_date", "current_paths"
     )
+
+
+
+def record_lines(staged: DataFrame, params: list[Parameter], quote: bool = True) -> DataFrame:
+    """Per staged record: report key, record order, metadata, serial, data line and reject reason.
+
+    ``line`` is null when the record gives no data line; ``reject_reason`` says
+    why when it was rejected rather than blank.  Written once, these rows carry
+    everything the report files and quarantine tables need, so the samples
+    text is parsed a single time per run.
+    """
+    lined = with_lines(staged, params, quote)
+    return lined.select(
+        *DAY_KEY_COLUMNS,
+        order_struct().alias("order"),
+        F.struct(*[F.col(c) for c in METADATA_FIELDS]).alias("meta"),
+        "frm_gen_ts",
+        "componentserialnumber",
+        "line",
+        "reject_reason",
+    )
+
+
+def line_parts(lines: DataFrame) -> DataFrame:
+    """Per report key of :func:`record_lines` rows: first metadata, last serial, record and data line counts.
+
+    Only partial aggregates; the data lines themselves are not gathered.
+    """
+    return lines.groupBy(*DAY_KEY_COLUMNS).agg(
+        F.min_by("meta", "order").alias("meta"),
+        F.max_by("componentserialnumber", "order").alias("last_serial"),
+        F.count(F.lit(1)).cast("int").alias("records"),
+        F.count("line").cast("int").alias("data_lines"),
+    )
+
+
+def report_heads(parts: DataFrame, params: list[Parameter], quote: bool = True) -> DataFrame:
+    """Per written report of :func:`line_parts` rows: key, file_path, the opening 14 lines as text, line_count."""
+    accepted = parts.where(rejected_report_reason().isNull())
+    return accepted.select(
+        *DAY_KEY_COLUMNS,
+        report_path(F.col("custname"), F.col("rel_smn"), F.col("equipmentid"), F.col("run_date"), F.col("last_serial")).alias(
+            "file_path"
+        ),
+        F.concat(metadata_text(F.col("meta"), quote), F.lit(header_text(params, quote))).alias("head"),
+        (F.lit(14) + F.col("data_lines")).cast("int").alias("line_count"),
+    )
+
+
+def rejected_parts(parts: DataFrame) -> DataFrame:
+    """Report keys of :func:`line_parts` rows that get no file, with the reason."""
+    return parts.select(*DAY_KEY_COLUMNS, rejected_report_reason().alias("reason"), "records").where(
+        F.col("reason").isNotNull()
+    )
+
+
+def report_text_rows(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """(file_path, part, text) rows whose concatenation in ``part`` order is each report's content.
+
+    ``part`` sorts the head before the data lines and the data lines in record
+    order; a writer that receives a report's rows sorted by it can stream the
+    file without holding the report in memory.  The per-report table is
+    broadcast only under the size check of :func:`broadcast_if_small`,
+    otherwise the lines meet it in a shuffle join on the key.
+    """
+    from fleetreport.operators.dimensions import broadcast_if_small
+
+    order_type = lines.schema["order"].dataType
+    keys = broadcast_if_small(heads.select(*DAY_KEY_COLUMNS, "file_path"))
+    body = lines.where(F.col("line").isNotNull()).join(keys, DAY_KEY_COLUMNS, "inner").select(
+        "file_path",
+        F.struct(F.lit(1).alias("rank"), F.col("order").alias("order")).alias("part"),
+        F.concat(F.col("line"), F.lit("\n")).alias("text"),
+    )
+    head = heads.select(
+        "file_path",
+        F.struct(F.lit(0).alias("rank"), F.lit(None).cast(order_type).alias("order")).alias("part"),
+        F.col("head").alias("text"),
+    )
+    return head.unionByName(body)

@@ -292,13 +292,21 @@ def customer_report_rerun(
     return rerun_for_customer(m, c, g, parameters(spark, folder), customer, first_day, last_day)
 
 
-def rerun_for_customer(messages, customers, groups, params, customer: str, first_day: date, last_day: date) -> DataFrame:
-    """Reports whose custname is ``customer`` and whose run date lies in the closed range."""
+def customer_records(messages, customers, groups, customer: str, first_day: date, last_day: date) -> DataFrame:
+    """Staged records whose custname is ``customer`` and whose folder day lies in the closed range.
+
+    The day range is a range filter on ``source_file`` that reaches the scan.
+    """
     lo = first_day.strftime("%Y/%m/%d/")
     hi = (last_day + timedelta(days=1)).strftime("%Y/%m/%d/")
     in_range = messages.where((F.col("source_file") >= lo) & (F.col("source_file") < hi))
     mine = customers.where(F.col("customer_account_name") == customer)
-    return rep.equipment_reports(stg.staged_records(in_range, mine, groups), params)
+    return stg.staged_records(in_range, mine, groups)
+
+
+def rerun_for_customer(messages, customers, groups, params, customer: str, first_day: date, last_day: date) -> DataFrame:
+    """Reports whose custname is ``customer`` and whose run date lies in the closed range."""
+    return rep.equipment_reports(customer_records(messages, customers, groups, customer, first_day, last_day), params)
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
