@@ -73,20 +73,21 @@ def rejected_records(parsed: DataFrame, params: list[Parameter]) -> DataFrame:
     return corrupt.unionByName(bad)
 
 
-def file_summaries(parsed: DataFrame, params: list[Parameter], quote: bool = True) -> DataFrame:
-    """One row per staged file with everything its report and status need."""
+def file_rows(parsed: DataFrame, params: list[Parameter], quote: bool = True) -> DataFrame:
+    """Every staged line with its flags, the fields reports read, and the data ``line`` (null unless one is given)."""
     lined_records = staged_records_with_lines(parsed, params, quote)
     others = parsed.where(~F.col("is_record")).select(
         "source_file", "line_no", "landed_at", "blank", "corrupt", "is_record", *STAGED_COLUMNS
     )
-    meta_cols = [F.lit(None).cast("string").alias(c) for c in ["line"]]
-    everything = lined_records.select(
+    return lined_records.select(
         "source_file", "line_no", "landed_at", "blank", "corrupt", "is_record", *STAGED_COLUMNS, "line"
-    ).unionByName(others.select("*", *meta_cols))
+    ).unionByName(others.withColumn("line", F.lit(None).cast("string")))
+
+
+def _summary_columns() -> list[Column]:
     record_order = F.when(F.col("is_record"), F.col("line_no"))
     meta = F.struct(*[F.col(f) for f in METADATA_FIELDS])
-    entry = F.when(F.col("line").isNotNull(), F.struct(F.col("line_no").alias("o"), F.col("line").alias("line")))
-    return everything.groupBy("source_file").agg(
+    return [
         F.count(F.lit(1)).cast("int").alias("lines"),
         F.count(F.when(F.col("blank"), 1)).cast("int").alias("blank"),
         F.count(F.when(F.col("corrupt"), 1)).cast("int").alias("corrupt"),
@@ -95,9 +96,26 @@ def file_summaries(parsed: DataFrame, params: list[Parameter], quote: bool = Tru
         F.min_by(meta, record_order).alias("meta"),
         F.max_by(F.col("componentserialnumber"), record_order).alias("last_serial"),
         F.count(F.col("line")).cast("int").alias("data_lines"),
-        F.collect_list(entry).alias("entries"),
         F.min(F.when(F.col("is_record"), F.col("frm_gen_ts"))).alias("first_ts"),
         F.max(F.when(F.col("is_record"), F.col("frm_gen_ts"))).alias("last_ts"),
+    ]
+
+
+def file_summaries(parsed: DataFrame, params: list[Parameter], quote: bool = True) -> DataFrame:
+    """One row per staged file with everything its report and status need, the ordered data lines included."""
+    entry = F.when(F.col("line").isNotNull(), F.struct(F.col("line_no").alias("o"), F.col("line").alias("line")))
+    return (
+        file_rows(parsed, params, quote)
+        .groupBy("source_file")
+        .agg(*_summary_columns(), F.collect_list(entry).alias("entries"))
+    )
+
+
+def file_parts(rows: DataFrame) -> DataFrame:
+    """Per staged file of :func:`file_rows` rows: the summary counters and the body's byte size, nothing gathered."""
+    return rows.groupBy("source_file").agg(
+        *_summary_columns(),
+        F.sum(F.octet_length(F.col("line")) + 1).alias("body_bytes"),
     )
 
 
@@ -138,6 +156,46 @@ def with_reports(summaries: DataFrame, params: list[Parameter], quote: bool = Tr
     )
 
 
+def with_report_heads(parts: DataFrame, params: list[Parameter], quote: bool = True) -> DataFrame:
+    """Add status, reason, file_path, head (the opening 14 lines), line_count and bytes to :func:`file_parts` rows."""
+    s = parts.withColumn("reason", status_reason())
+    ok = F.col("reason").isNull()
+    head = F.concat(metadata_text(F.col("meta"), quote), F.lit(header_text(params, quote)))
+    return s.withColumns(
+        {
+            "status": F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")),
+            "file_path": F.when(ok, report_name_from_staged_path(F.col("source_file"), F.col("last_serial"))),
+            "head": F.when(ok, head),
+            "line_count": F.when(ok, F.lit(14) + F.col("data_lines")).cast("int"),
+        }
+    ).withColumn(
+        "bytes", F.when(ok, F.octet_length(F.col("head")) + F.coalesce(F.col("body_bytes"), F.lit(0))).cast("bigint")
+    )
+
+
+def file_text_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(file_path, part, text) rows of the ``chosen`` files' reports; concatenated in ``part`` order they are the content.
+
+    ``chosen`` holds :func:`with_report_heads` rows of the files to publish.
+    The chosen table is broadcast only under the size check of
+    :func:`broadcast_if_small`, otherwise the lines meet it in a shuffle join.
+    """
+    from fleetreport.operators.dimensions import broadcast_if_small
+
+    names = broadcast_if_small(chosen.select("source_file", "file_path"))
+    body = rows.where(F.col("line").isNotNull()).join(names, "source_file", "inner").select(
+        "file_path",
+        F.struct(F.lit(1).alias("rank"), F.col("line_no").alias("line_no")).alias("part"),
+        F.concat(F.col("line"), F.lit("\n")).alias("text"),
+    )
+    head = chosen.select(
+        "file_path",
+        F.struct(F.lit(0).alias("rank"), F.lit(None).cast(rows.schema["line_no"].dataType).alias("line_no")).alias("part"),
+        F.col("head").alias("text"),
+    )
+    return head.unionByName(body)
+
+
 def newest_per_report(reports: DataFrame) -> DataFrame:
     """Among written reports, flag the file that wins each file_path: latest landed, then greatest source_file."""
     rank = F.struct(F.col("landed_at"), F.col("source_file"))

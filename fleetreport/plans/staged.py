@@ -73,7 +73,7 @@ def staged_file_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def staged_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     params = _params(spark, folder)
-    return sf.inventory(sf.file_summaries(_parsed(spark, folder), params))
+    return sf.inventory(sf.file_parts(sf.file_rows(_parsed(spark, folder), params)))
 
 
 def report_manifest(spark: SparkSession, folder: str) -> DataFrame:
