@@ -28,6 +28,12 @@ def py_csv_cell(value: str, quote: bool = True) -> str:
     return value
 
 
+def csv_field_count(line: Column) -> Column:
+    """Number of comma-separated fields of one CSV line; commas inside quoted cells are not counted."""
+    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
+    return F.size(F.split(unquoted, ",", -1))
+
+
 def path_segment(c: Column) -> Column:
     """Escape one path segment: '%' -> %25, '/' -> %2F, and a dots-only segment gets every dot as %2E."""
     escaped = F.replace(F.replace(c, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetreport.functions.text import csv_cell, model_segment, path_segment
+from fleetreport.functions.text import csv_cell, csv_field_count, model_segment, path_segment
 from fleetreport.operators.catalogue import Parameter, header_texts
 from fleetreport.operators.samples import with_data_line
 from fleetreport.operators.staging import order_struct
@@ -271,3 +271,39 @@ def report_text_rows(lines: DataFrame, heads: DataFrame) -> DataFrame:
         F.col("head").alias("text"),
     )
     return head.unionByName(body)
+
+
+def report_line_widths(lines: DataFrame, params: list[Parameter], quote: bool = True) -> DataFrame:
+    """Per written report of :func:`record_lines` rows: how many lines from the header on have the wrong width.
+
+    Every header and data line must have catalogue size + 4 fields (a label or
+    blank cell, time, horse power, one cell per parameter, and the empty cell
+    after the trailing comma).  Widths are counted per record and summed in a
+    partial aggregation, so no report is gathered.  The three header lines are
+    the same for every report and are checked as constants.
+    """
+    expected = len(params) + 4
+    header_widths = [csv_field_count(F.lit(text)) for text in header_texts(params, quote)]
+    header_wrong = sum((w != expected).cast("int") for w in header_widths)
+    width = csv_field_count(F.col("line"))
+    parts = lines.groupBy(*DAY_KEY_COLUMNS).agg(
+        F.min_by("meta", "order").alias("meta"),
+        F.max_by("componentserialnumber", "order").alias("last_serial"),
+        F.count("line").cast("int").alias("data_lines"),
+        F.count(F.when(width != expected, 1)).cast("int").alias("wrong_data_lines"),
+        F.min(width).alias("min_width"),
+        F.max(width).alias("max_width"),
+    )
+    header_min = F.least(*header_widths)
+    header_max = F.greatest(*header_widths)
+    return parts.where(rejected_report_reason().isNull()).select(
+        *DAY_KEY_COLUMNS,
+        report_path(F.col("custname"), F.col("rel_smn"), F.col("equipmentid"), F.col("run_date"), F.col("last_serial")).alias(
+            "file_path"
+        ),
+        F.lit(expected).alias("expected_fields"),
+        (F.lit(len(header_widths)) + F.col("data_lines")).cast("int").alias("lines_checked"),
+        (header_wrong + F.col("wrong_data_lines")).cast("int").alias("wrong_width_lines"),
+        F.least(header_min, F.coalesce(F.col("min_width"), header_min)).cast("int").alias("min_fields"),
+        F.greatest(header_max, F.coalesce(F.col("max_width"), header_max)).cast("int").alias("max_fields"),
+    )

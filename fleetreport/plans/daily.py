@@ -250,6 +250,12 @@ def equipment_reports(spark: SparkSession, folder: str) -> DataFrame:
     return rep.equipment_reports(stg.staged_records(*_inputs(spark, folder)), parameters(spark, folder))
 
 
+def report_line_widths(spark: SparkSession, folder: str) -> DataFrame:
+    """Per daily report: lines from the header on whose field count is not catalogue size + 4."""
+    params = parameters(spark, folder)
+    return rep.report_line_widths(rep.record_lines(stg.staged_records(*_inputs(spark, folder)), params), params)
+
+
 def backfill_reports(spark: SparkSession, folder: str) -> DataFrame:
     return equipment_reports(spark, folder).select(*DAY_KEY_COLUMNS, "file_path", "line_count")
 
