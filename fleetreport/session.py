@@ -35,13 +35,24 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def checkpoint_setting(spark: SparkSession) -> str | None:
+    """``spark.checkpoint.dir``, or the folder given to ``SparkContext.setCheckpointDir``; None when neither is set."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def shared_checkpoint_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints and lineage cuts must live on storage every executor
     and the driver can reach, so the library never invents a local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = checkpoint_setting(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -58,7 +69,7 @@ def output_root(spark: SparkSession, purpose: str) -> str:
     may fall back to a new temporary folder.
     """
     run = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    base = spark.conf.get(OUTPUT_ROOT_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get(OUTPUT_ROOT_CONF, None) or checkpoint_setting(spark)
     if base:
         return f"{base.rstrip('/')}/fleetreport/{run}"
     if spark.sparkContext.master.startswith("local"):

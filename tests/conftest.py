@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetreport.session import configure
+from fleetreport.session import checkpoint_setting, configure
 
 
 @pytest.fixture(scope="session")
@@ -14,8 +14,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    if not checkpoint_setting(session):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     configure(session)
     yield session
 
