@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetreport.functions import json_values as J
-from fleetreport.functions.text import folder_day
+from fleetreport.functions.text import folder_day, previous_day
 from fleetreport.operators import catalogue as cat
 from fleetreport.operators import dimensions as dims
 from fleetreport.operators import reports as rep
@@ -260,8 +260,10 @@ def backfill_reports(spark: SparkSession, folder: str) -> DataFrame:
     return equipment_reports(spark, folder).select(*DAY_KEY_COLUMNS, "file_path", "line_count")
 
 
-def _day_bounds(m: DataFrame):
-    row = m.select(F.min(F.substring("source_file", 1, 10)).alias("lo"), F.max(F.substring("source_file", 1, 10)).alias("hi")).first()
+def _day_bounds(m: DataFrame) -> tuple[date | None, date | None]:
+    """First and last folder day present; files whose path does not start with a date are ignored."""
+    day = folder_day(F.col("source_file"))
+    row = m.select(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
     return row.lo, row.hi
 
 
@@ -293,8 +295,8 @@ def customer_report_rerun(
         customer = top.custname
     if first_day is None or last_day is None:
         lo, hi = _day_bounds(m)
-        first_day = first_day or (date(*map(int, lo.split("/"))) if lo else date.today())
-        last_day = last_day or (date(*map(int, hi.split("/"))) if hi else date.today())
+        first_day = first_day or lo or previous_day(spark)
+        last_day = last_day or hi or previous_day(spark)
     return rerun_for_customer(m, c, g, parameters(spark, folder), customer, first_day, last_day)
 
 
@@ -400,7 +402,7 @@ def scan_day_partition(spark: SparkSession, folder: str, run_date: date | None =
     m = tables.messages(spark, folder)
     if run_date is None:
         _, hi = _day_bounds(m)
-        run_date = date(*map(int, hi.split("/"))) if hi else date.today() - timedelta(days=1)
+        run_date = hi or previous_day(spark)
     return stg.for_run_date(m, run_date).select("uuid", "source_file", "frm_gen_ts", F.lit(run_date).alias("run_date"))
 
 

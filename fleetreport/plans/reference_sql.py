@@ -178,3 +178,29 @@ SELECT 14, 'Units,,,' || string_agg(unit || ',', '' ORDER BY position) FROM para
 SAMPLES_TO_JSON_SQL = """
 SELECT uuid, source_file, samples AS samples_text, COALESCE(json_valid(samples), false) AS valid FROM telemetry_messages
 """
+
+# The registered job reads the latest folder day present in the table.
+SCAN_DAY_PARTITION_SQL = """
+WITH last_day AS (
+    SELECT max(try_strptime(substr(source_file, 1, 10), '%Y/%m/%d')) AS d FROM telemetry_messages
+)
+SELECT uuid, source_file, frm_gen_ts, CAST(d AS DATE) AS run_date
+FROM telemetry_messages, last_day
+WHERE starts_with(source_file, strftime(d, '%Y/%m/%d/'))
+"""
+
+STAGED_FILE_INVENTORY_SQL = """
+SELECT file_path AS source_file,
+       split_part(file_path, '/', 1) AS customer,
+       split_part(file_path, '/', 2) AS model,
+       split_part(file_path, '/', 3) AS equipment,
+       CAST(try_strptime(split_part(file_path, '/', 4) || '-' || split_part(file_path, '/', 5) || '-'
+                         || split_part(file_path, '/', 6), '%Y-%m-%d') AS DATE) AS file_date,
+       CAST(count(*) AS INTEGER) AS lines,
+       CAST(count(*) FILTER (WHERE line = '') AS INTEGER) AS blank,
+       CAST(count(*) FILTER (WHERE line <> '' AND NOT coalesce(json_valid(line) AND json_type(line) = 'OBJECT', false))
+            AS INTEGER) AS corrupt,
+       max(landed_at) AS landed_at
+FROM staged_lines
+GROUP BY file_path
+"""
