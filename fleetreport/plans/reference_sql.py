@@ -204,3 +204,63 @@ SELECT file_path AS source_file,
 FROM staged_lines
 GROUP BY file_path
 """
+
+# Staged records numbered per report key and day: frm_gen_ts, then samples, then the other staged columns, nulls first.
+STAGED_SEQ_SQL = f"""
+SELECT *, row_number() OVER (
+    PARTITION BY custname, rel_smn, equipmentid, run_date
+    ORDER BY frm_gen_ts NULLS FIRST, samples NULLS FIRST, custname NULLS FIRST, group_name NULLS FIRST,
+             subgroup_name NULLS FIRST, subgroup_id NULLS FIRST, rel_smn NULLS FIRST, componentserialnumber NULLS FIRST,
+             vin NULLS FIRST, calibration NULLS FIRST, nominal_torque NULLS FIRST, fuel_rating NULLS FIRST,
+             telematicsdeviceid NULLS FIRST, horse_power NULLS FIRST, equipmentid NULLS FIRST) AS seq
+FROM ({STAGED_RECORDS_SQL})
+"""
+
+LAST_RECORD_SERIAL_SQL = f"""
+WITH s AS ({STAGED_SEQ_SQL}),
+k AS (SELECT custname, rel_smn, equipmentid, run_date, max(seq) AS records FROM s GROUP BY ALL)
+SELECT k.custname, k.rel_smn, k.equipmentid, k.run_date, l.componentserialnumber AS last_serial,
+       f.componentserialnumber AS first_serial, CAST(k.records AS INTEGER) AS records
+FROM k
+JOIN s l ON l.custname = k.custname AND l.rel_smn = k.rel_smn AND l.equipmentid = k.equipmentid
+        AND l.run_date = k.run_date AND l.seq = k.records
+JOIN s f ON f.custname = k.custname AND f.rel_smn = k.rel_smn AND f.equipmentid = k.equipmentid
+        AND f.run_date = k.run_date AND f.seq = 1
+"""
+
+SERIAL_MISMATCH_REPORTS_SQL = f"""
+SELECT custname, rel_smn, equipmentid, run_date, first_serial, last_serial FROM ({LAST_RECORD_SERIAL_SQL})
+WHERE first_serial IS NOT NULL AND last_serial IS NOT NULL AND first_serial <> last_serial
+"""
+
+
+def _segment(text: str) -> str:
+    """One escaped path segment: '%' as %25 and '/' as %2F; a dots-only segment has every dot as %2E."""
+    return (
+        f"(CASE WHEN regexp_matches({text}, '^\\.+$') THEN replace({text}, '.', '%2E') "
+        f"ELSE replace(replace({text}, '%', '%25'), '/', '%2F') END)"
+    )
+
+
+# custname / model with spaces as '_' / equipmentid, each escaped.
+_KEY_FOLDER = " || '/' || ".join([_segment("custname"), _segment("replace(rel_smn, ' ', '_')"), _segment("equipmentid")])
+
+STAGING_PATH_SQL = f"""
+SELECT DISTINCT custname, rel_smn, equipmentid, run_date,
+       {_KEY_FOLDER} || '/' || strftime(run_date, '%Y/%m/%d') AS directory
+FROM ({STAGED_RECORDS_SQL})
+"""
+
+REPORT_FILE_NAME_SQL = f"""
+WITH named AS (
+    SELECT custname, rel_smn, equipmentid, run_date,
+           {_KEY_FOLDER} || '/' || strftime(run_date, '%Y/%m') || '/' || {_segment('last_serial')} || '_'
+           || strftime(run_date, '%Y-%m-%d') || '.csv' AS file_path
+    FROM ({LAST_RECORD_SERIAL_SQL}) WHERE last_serial IS NOT NULL
+)
+SELECT *, count(*) OVER (PARTITION BY file_path) > 1 AS collision FROM named
+"""
+
+REPORT_PATH_COLLISIONS_SQL = f"""
+SELECT file_path, CAST(count(*) AS INTEGER) AS keys FROM ({REPORT_FILE_NAME_SQL}) GROUP BY file_path HAVING count(*) >= 2
+"""

@@ -35,6 +35,11 @@ CASES = {
     "missing_notified_files": (staged.missing_notified_files, reference_sql.MISSING_NOTIFIED_FILES_SQL),
     "scan_day_partition": (daily.scan_day_partition, reference_sql.SCAN_DAY_PARTITION_SQL),
     "staged_file_inventory": (staged.staged_file_inventory, reference_sql.STAGED_FILE_INVENTORY_SQL),
+    "last_record_serial": (daily.last_record_serial, reference_sql.LAST_RECORD_SERIAL_SQL),
+    "serial_mismatch_reports": (daily.serial_mismatch_reports, reference_sql.SERIAL_MISMATCH_REPORTS_SQL),
+    "staging_path": (daily.staging_path, reference_sql.STAGING_PATH_SQL),
+    "report_file_name": (daily.report_file_name, reference_sql.REPORT_FILE_NAME_SQL),
+    "report_path_collisions": (daily.report_path_collisions, reference_sql.REPORT_PATH_COLLISIONS_SQL),
 }
 
 
