@@ -20,7 +20,7 @@ from fleetreport.operators import reports as rep
 from fleetreport.operators import samples as smp
 from fleetreport.operators import staging as stg
 from fleetreport.operators.sequence import number_within
-from fleetreport.schemas import DAY_KEY_COLUMNS, KEY_COLUMNS
+from fleetreport.schemas import DAY_KEY_COLUMNS, KEY_COLUMNS, STAGED_COLUMNS
 from fleetreport.sources import tables
 
 
@@ -89,7 +89,8 @@ def samples_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def nightly_staging_run(spark: SparkSession, folder: str, run_date: date | None = None) -> DataFrame:
     """Staged records numbered per report key; every folder day unless ``run_date`` is given."""
-    return stg.nightly_staging_run(*_inputs(spark, folder), run_date=run_date)
+    numbered = stg.nightly_staging_run(*_inputs(spark, folder), run_date=run_date)
+    return numbered.select(*STAGED_COLUMNS, "run_date", "seq")
 
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:

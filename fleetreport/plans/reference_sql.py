@@ -264,3 +264,39 @@ SELECT *, count(*) OVER (PARTITION BY file_path) > 1 AS collision FROM named
 REPORT_PATH_COLLISIONS_SQL = f"""
 SELECT file_path, CAST(count(*) AS INTEGER) AS keys FROM ({REPORT_FILE_NAME_SQL}) GROUP BY file_path HAVING count(*) >= 2
 """
+
+NIGHTLY_STAGING_RUN_SQL = STAGED_SEQ_SQL
+
+FIRST_RECORD_METADATA_SQL = f"""
+SELECT custname, rel_smn, equipmentid, run_date, group_name, subgroup_name, subgroup_id, componentserialnumber, vin,
+       calibration, nominal_torque, fuel_rating, telematicsdeviceid
+FROM ({STAGED_SEQ_SQL}) WHERE seq = 1
+"""
+
+# A report is written when its first record has all eleven metadata values and its last record a serial.
+RUN_SUMMARY_SQL = f"""
+WITH days AS (
+    SELECT CAST(try_strptime(substr(source_file, 1, 10), '%Y/%m/%d') AS DATE) AS run_date, count(*) AS landed,
+           count(*) FILTER (WHERE contains(datasamplingconfigid, 'Periodic1')) AS periodic
+    FROM telemetry_messages GROUP BY 1
+),
+rej AS (SELECT run_date, count(*) AS rejected FROM ({REJECTED_MESSAGES_SQL}) GROUP BY 1),
+stg AS (
+    SELECT run_date, count(*) AS staged, count(DISTINCT (custname, rel_smn, equipmentid)) AS report_keys
+    FROM ({STAGED_RECORDS_SQL}) GROUP BY 1
+),
+rep AS (
+    SELECT f.run_date, count(*) AS reports
+    FROM ({FIRST_RECORD_METADATA_SQL}) f JOIN ({LAST_RECORD_SERIAL_SQL}) l USING (custname, rel_smn, equipmentid, run_date)
+    WHERE l.last_serial IS NOT NULL AND f.group_name IS NOT NULL AND f.subgroup_name IS NOT NULL
+      AND f.subgroup_id IS NOT NULL AND f.componentserialnumber IS NOT NULL AND f.vin IS NOT NULL
+      AND f.calibration IS NOT NULL AND f.nominal_torque IS NOT NULL AND f.fuel_rating IS NOT NULL
+      AND f.telematicsdeviceid IS NOT NULL
+    GROUP BY 1
+)
+SELECT d.run_date, d.landed, d.periodic, coalesce(rej.rejected, 0) AS rejected, coalesce(stg.staged, 0) AS staged,
+       coalesce(stg.report_keys, 0) AS report_keys, coalesce(rep.reports, 0) AS reports,
+       coalesce(stg.report_keys, 0) - coalesce(rep.reports, 0) AS rejected_reports
+FROM days d LEFT JOIN rej USING (run_date) LEFT JOIN stg USING (run_date) LEFT JOIN rep USING (run_date)
+WHERE d.run_date IS NOT NULL
+"""

@@ -40,6 +40,9 @@ CASES = {
     "staging_path": (daily.staging_path, reference_sql.STAGING_PATH_SQL),
     "report_file_name": (daily.report_file_name, reference_sql.REPORT_FILE_NAME_SQL),
     "report_path_collisions": (daily.report_path_collisions, reference_sql.REPORT_PATH_COLLISIONS_SQL),
+    "nightly_staging_run": (daily.nightly_staging_run, reference_sql.NIGHTLY_STAGING_RUN_SQL),
+    "first_record_metadata": (daily.first_record_metadata, reference_sql.FIRST_RECORD_METADATA_SQL),
+    "run_summary": (daily.run_summary, reference_sql.RUN_SUMMARY_SQL),
 }
 
 
