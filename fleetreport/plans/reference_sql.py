@@ -300,3 +300,29 @@ SELECT d.run_date, d.landed, d.periodic, coalesce(rej.rejected, 0) AS rejected,
 FROM days d LEFT JOIN rej USING (run_date) LEFT JOIN stg USING (run_date) LEFT JOIN rep USING (run_date)
 WHERE d.run_date IS NOT NULL
 """
+
+# Staged lines that are JSON objects; a member is its string value, or its JSON text when it is another type.
+STAGED_OBJECTS_SQL = """
+SELECT file_path AS source_file, line_no, line,
+       CASE json_type(line, '$.frm_gen_ts') WHEN 'VARCHAR' THEN json_extract_string(line, '$.frm_gen_ts')
+            WHEN 'NULL' THEN NULL ELSE CAST(json_extract(line, '$.frm_gen_ts') AS VARCHAR) END AS frm_gen_ts,
+       json_type(line, '$.samples') = 'VARCHAR' AND json_extract_string(line, '$.samples') = '' AS empty_samples
+FROM staged_lines
+WHERE line <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'
+"""
+
+ORDERED_SERIES_SQL = f"""
+WITH ranked AS (
+    SELECT source_file, line_no, frm_gen_ts,
+           row_number() OVER (PARTITION BY source_file ORDER BY frm_gen_ts NULLS FIRST, line_no) AS seq,
+           row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS pos
+    FROM ({STAGED_OBJECTS_SQL})
+)
+SELECT source_file, line_no, frm_gen_ts, CAST(seq AS INTEGER) AS seq,
+       bool_and(seq = pos) OVER (PARTITION BY source_file) AS in_order
+FROM ranked
+"""
+
+SKIP_EMPTY_SAMPLES_SQL = f"""
+SELECT source_file, line_no, coalesce(empty_samples, false) AS skipped FROM ({STAGED_OBJECTS_SQL})
+"""

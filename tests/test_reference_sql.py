@@ -43,6 +43,8 @@ CASES = {
     "nightly_staging_run": (daily.nightly_staging_run, reference_sql.NIGHTLY_STAGING_RUN_SQL),
     "first_record_metadata": (daily.first_record_metadata, reference_sql.FIRST_RECORD_METADATA_SQL),
     "run_summary": (daily.run_summary, reference_sql.RUN_SUMMARY_SQL),
+    "ordered_series": (staged.ordered_series, reference_sql.ORDERED_SERIES_SQL),
+    "skip_empty_samples": (staged.skip_empty_samples, reference_sql.SKIP_EMPTY_SAMPLES_SQL),
 }
 
 
