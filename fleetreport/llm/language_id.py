@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from fleetreport.llm.samples import labelled_sample
 
@@ -150,5 +151,5 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
             labels, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, labels, scores], [*columns, "lang_pred", "score"])
 
-    schema = kept.schema.add("lang_pred", "string").add("score", "double")
-    return kept.mapInArrow(run, schema)
+    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, *added]))

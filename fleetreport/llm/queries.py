@@ -28,7 +28,7 @@ TOKEN_LIMIT = 2048
 URL_RULES = [
     ("allow", "org/"),
     ("block", "example.org/es/"),
-    ("allow", "example.org/en/1"),
+    ("block", "example.org/en/1"),
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 ]
@@ -78,10 +78,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's address is allowed; low quality and toxicity labels tell which addresses to learn from."""
-    blocked = (F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
-    labels = _table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), blocked.alias("blocked"))
-    return url_rules.judge_urls(_table(spark, folder, "pages"), labels, URL_RULES)
+    """Whether each page's address is allowed; those that a given rule decides are the examples to learn from."""
+    pages = _table(spark, folder, "pages")
+    return url_rules.judge_urls(pages, url_rules.labels_from_rules(pages, URL_RULES), URL_RULES)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

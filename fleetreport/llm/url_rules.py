@@ -78,6 +78,12 @@ def _given_rule(rules: list[tuple[str, str]], host: Column, path: Column) -> tup
     return rule, verdict
 
 
+def labels_from_rules(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """``page_id, blocked`` of the pages whose address a given rule decides."""
+    verdict = _given_rule(rules, url_host(F.col("url")), url_path(F.col("url")))[1]
+    return pages.select("page_id", (verdict == "block").alias("blocked")).where("blocked is not null")
+
+
 def judge_urls(
     pages: DataFrame,
     labels: DataFrame,
