@@ -12,6 +12,8 @@ finds every candidate, and the candidates are then verified on the words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +28,19 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
-def _shingle_hashes(words: Column) -> Column:
-    """A hash for each run of five words; null for fewer words."""
-    starts = F.when(F.size(words) >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS)))
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, although ``use`` reads it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _shingles(words: Column, shingle: Callable[[Column], Column]) -> Column:
+    """``shingle`` of each run of five words; null for fewer words."""
+
+    def runs(known: Column) -> Column:
+        starts = F.when(F.size(known) >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size(known) - SHINGLE_WORDS + 1))
+        return F.transform(starts, lambda i: shingle(F.slice(known, i, SHINGLE_WORDS)))
+
+    return _bound(words, runs)
 
 
 def item_sketches(items: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
@@ -38,7 +49,7 @@ def item_sketches(items: DataFrame, threshold: float = CONTAINMENT) -> DataFrame
     ``items`` has ``item_id`` and ``words``.  A size class goes from one power of
     two to the next.
     """
-    hashes = F.array_sort(F.array_distinct(_shingle_hashes(F.split("words", " "))))
+    hashes = F.array_sort(F.array_distinct(_shingles(F.split("words", " "), F.xxhash64)))
     largest = F.pow(F.lit(2), F.floor(F.log2(F.size("hashes"))) + 1) - 1
     may_lack = largest - F.ceil(largest * threshold)
     return (
@@ -63,27 +74,20 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, threshold: float = CONTA
     words = docs.where("doc_id is not null").select("doc_id", plain_words(F.col("text")).alias("words"))
     sketches = stored(item_sketches(items, threshold), "benchmark-sketches")
     candidates = stored(
-        words.select("doc_id", F.explode(_shingle_hashes(F.split("words", " "))).alias("shingle_hash"))
+        words.select("doc_id", F.explode(_shingles(F.split("words", " "), F.xxhash64)).alias("shingle_hash"))
         .join(sketches, "shingle_hash")
         .select("doc_id", "item_id")
         .distinct(),
         "leak-candidates",
     )
-    item_words = F.split("item_words", " ")
-    shingles = F.array_distinct(
-        F.transform(
-            F.sequence(F.lit(1), F.size(item_words) - SHINGLE_WORDS + 1),
-            lambda i: F.concat(F.lit(" "), F.array_join(F.slice(item_words, i, SHINGLE_WORDS), " "), F.lit(" ")),
-        )
-    )
-    texts = items.where(F.size(F.split("words", " ")) >= SHINGLE_WORDS).withColumnRenamed("words", "item_words")
-    texts = texts.select("item_id", shingles.alias("shingles"))
-    padded = F.concat(F.lit(" "), F.col("words"), F.lit(" "))
-    held = F.size(F.filter("shingles", lambda s: F.contains(F.col("padded"), s)))
+    # With a space at either end a shingle is found only where its words are whole.
+    spaced = lambda text: F.concat(F.lit(" "), text, F.lit(" "))
+    shingles = F.array_distinct(_shingles(F.split("words", " "), lambda run: spaced(F.array_join(run, " "))))
+    texts = items.select("item_id", shingles.alias("shingles")).where("shingles is not null")
+    held = _bound(spaced(F.col("words")), lambda text: F.size(F.filter("shingles", lambda s: F.contains(text, s))))
     return (
         words.join(candidates, "doc_id")
         .join(texts, "item_id")
-        .withColumn("padded", padded)
         .select("doc_id", "item_id", (held / F.size("shingles")).alias("containment"))
         .where(F.col("containment") >= threshold)
         .groupBy("doc_id", "item_id")
