@@ -246,12 +246,6 @@ def reading_entries(blocks: Column) -> Column:
     )
 
 
-def last_reading(entries: Column, spn: str) -> Column:
-    """Rendered value of ``spn`` from the last block holding it; '' when absent."""
-    hit = F.try_element_at(F.filter(entries, lambda e: e["key"] == F.lit(spn)), F.lit(-1))
-    return F.when(hit.isNull(), F.lit("")).otherwise(F.coalesce(render_value(hit["value"]), F.lit("None")))
-
-
 def distinct_last_readings(entries: Column) -> Column:
     """One (spn, value) per distinct key, the value from the last block holding it."""
 

@@ -50,11 +50,6 @@ def folder_day(source_file: Column) -> Column:
     return F.try_to_timestamp(F.substring(source_file, 1, 10), F.lit("yyyy/MM/dd")).cast("date")
 
 
-def day_prefix(run_date: date) -> str:
-    """Folder prefix 'YYYY/MM/DD/' of a run date."""
-    return run_date.strftime("%Y/%m/%d/")
-
-
 def decode_object_key(key: Column) -> Column:
     """Percent-decode an object key as UTF-8 once; '+' stays '+'; malformed keys come back unchanged."""
     return F.coalesce(F.try_url_decode(F.replace(key, F.lit("+"), F.lit("%2B"))), key)

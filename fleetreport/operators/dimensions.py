@@ -1,8 +1,7 @@
 """Master-data dimensions: customers and fleet groups, narrowed to id and name.
 
-Dimensions are small next to the message stream, but their size is checked
-before they are broadcast: a dimension above the bound is joined with a
-shuffle instead, so a large master table never lands in every executor's memory.
+Dimensions are usually small next to the message stream.  Spark knows their size
+when it plans a join, and broadcasts those below ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -10,20 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is shipped to every executor; id and name
-# together stay well below a hundred bytes a row, so this is a few tens of MB.
-BROADCAST_MAX_ROWS = 500_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Counting stops after ``max_rows + 1`` rows, so the check costs one small
-    job however large the table is.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def customer_names(customers: DataFrame) -> DataFrame:
     """Customers as (customer_id, custname)."""

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from fleetreport.functions.text import csv_cell, csv_field_count, model_segment, path_segment
 from fleetreport.operators.catalogue import Parameter, header_texts
 from fleetreport.operators.samples import with_data_line
-from fleetreport.operators.staging import order_struct
+from fleetreport.operators.sequence import place_within
+from fleetreport.operators.staging import order_struct, record_order, record_slice
 from fleetreport.schemas import DAY_KEY_COLUMNS, KEY_COLUMNS, METADATA_LINES
 
 METADATA_FIELDS = [field for _, field in METADATA_LINES]
@@ -69,16 +70,18 @@ def with_lines(staged: DataFrame, params: list[Parameter], quote: bool = True) -
 
 def report_parts(staged: DataFrame, params: list[Parameter], quote: bool = True) -> DataFrame:
     """One row per report key: first-record metadata, serials, record count and ordered body."""
-    lined = with_lines(staged, params, quote)
-    order = order_struct()
-    meta = F.struct(*[F.col(c) for c in METADATA_FIELDS])
-    entry = F.when(F.col("line").isNotNull(), F.struct(order.alias("o"), F.col("line").alias("line")))
-    return lined.groupBy(*DAY_KEY_COLUMNS).agg(
-        F.min_by(meta, order).alias("meta"),
-        F.max_by(F.col("componentserialnumber"), order).alias("last_serial"),
+    entry = F.when(F.col("line").isNotNull(), F.struct("place", "line"))
+    return _key_parts(record_lines(staged, params, quote), F.collect_list(entry).alias("entries"))
+
+
+def _key_parts(lines: DataFrame, *more: Column) -> DataFrame:
+    """Per report key of :func:`record_lines` rows: first metadata, last serial, record and data line counts."""
+    return lines.groupBy(*DAY_KEY_COLUMNS).agg(
+        F.min_by("meta", "place").alias("meta"),
+        F.max_by("componentserialnumber", "place").alias("last_serial"),
         F.count(F.lit(1)).cast("int").alias("records"),
-        F.count(F.col("line")).cast("int").alias("data_lines"),
-        F.collect_list(entry).alias("entries"),
+        F.count("line").cast("int").alias("data_lines"),
+        *more,
     )
 
 
@@ -195,17 +198,17 @@ def stale_report_files(existing: DataFrame, produced: DataFrame) -> DataFrame:
 
 
 def record_lines(staged: DataFrame, params: list[Parameter], quote: bool = True) -> DataFrame:
-    """Per staged record: report key, record order, metadata, serial, data line and reject reason.
+    """Per staged record: report key, ``place`` in its report, metadata, serial, data line and reject reason.
 
     ``line`` is null when the record gives no data line; ``reject_reason`` says
     why when it was rejected rather than blank.  Written once, these rows carry
     everything the report files and quarantine tables need, so the samples
-    text is parsed a single time per run.
+    text is parsed a single time per run and goes no further.
     """
-    lined = with_lines(staged, params, quote)
+    lined = with_lines(place_within(staged, DAY_KEY_COLUMNS, record_order(), record_slice()), params, quote)
     return lined.select(
         *DAY_KEY_COLUMNS,
-        order_struct().alias("order"),
+        "place",
         F.struct(*[F.col(c) for c in METADATA_FIELDS]).alias("meta"),
         "frm_gen_ts",
         "componentserialnumber",
@@ -219,12 +222,7 @@ def line_parts(lines: DataFrame) -> DataFrame:
 
     Only partial aggregates; the data lines themselves are not gathered.
     """
-    return lines.groupBy(*DAY_KEY_COLUMNS).agg(
-        F.min_by("meta", "order").alias("meta"),
-        F.max_by("componentserialnumber", "order").alias("last_serial"),
-        F.count(F.lit(1)).cast("int").alias("records"),
-        F.count("line").cast("int").alias("data_lines"),
-    )
+    return _key_parts(lines)
 
 
 def report_heads(parts: DataFrame, params: list[Parameter], quote: bool = True) -> DataFrame:
@@ -252,22 +250,18 @@ def report_text_rows(lines: DataFrame, heads: DataFrame) -> DataFrame:
 
     ``part`` sorts the head before the data lines and the data lines in record
     order; a writer that receives a report's rows sorted by it can stream the
-    file without holding the report in memory.  The per-report table is
-    broadcast only under the size check of :func:`broadcast_if_small`,
-    otherwise the lines meet it in a shuffle join on the key.
+    file without holding the report in memory.
     """
-    from fleetreport.operators.dimensions import broadcast_if_small
-
-    order_type = lines.schema["order"].dataType
-    keys = broadcast_if_small(heads.select(*DAY_KEY_COLUMNS, "file_path"))
+    place_type = lines.schema["place"].dataType
+    keys = heads.select(*DAY_KEY_COLUMNS, "file_path")
     body = lines.where(F.col("line").isNotNull()).join(keys, DAY_KEY_COLUMNS, "inner").select(
         "file_path",
-        F.struct(F.lit(1).alias("rank"), F.col("order").alias("order")).alias("part"),
+        F.struct(F.lit(1).alias("rank"), F.col("place").alias("place")).alias("part"),
         F.concat(F.col("line"), F.lit("\n")).alias("text"),
     )
     head = heads.select(
         "file_path",
-        F.struct(F.lit(0).alias("rank"), F.lit(None).cast(order_type).alias("order")).alias("part"),
+        F.struct(F.lit(0).alias("rank"), F.lit(None).cast(place_type).alias("place")).alias("part"),
         F.col("head").alias("text"),
     )
     return head.unionByName(body)
@@ -286,10 +280,8 @@ def report_line_widths(lines: DataFrame, params: list[Parameter], quote: bool =
     header_widths = [csv_field_count(F.lit(text)) for text in header_texts(params, quote)]
     header_wrong = sum((w != expected).cast("int") for w in header_widths)
     width = csv_field_count(F.col("line"))
-    parts = lines.groupBy(*DAY_KEY_COLUMNS).agg(
-        F.min_by("meta", "order").alias("meta"),
-        F.max_by("componentserialnumber", "order").alias("last_serial"),
-        F.count("line").cast("int").alias("data_lines"),
+    parts = _key_parts(
+        lines,
         F.count(F.when(width != expected, 1)).cast("int").alias("wrong_data_lines"),
         F.min(width).alias("min_width"),
         F.max(width).alias("max_width"),

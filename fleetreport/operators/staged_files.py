@@ -18,7 +18,6 @@ from fleetreport.operators.catalogue import Parameter
 from fleetreport.operators.reports import METADATA_FIELDS, header_text, metadata_text, ordered_body
 from fleetreport.operators.samples import with_data_line
 from fleetreport.schemas import METADATA_LINES, STAGED_COLUMNS
-from fleetreport.sources.tables import spread
 
 
 def parse_staged_lines(lines: DataFrame, path_col: str = "file_path") -> DataFrame:
@@ -30,7 +29,7 @@ def parse_staged_lines(lines: DataFrame, path_col: str = "file_path") -> DataFra
     lambda, which keeps the generated code small.
     """
     extra = ["landed_at"] if "landed_at" in lines.columns else []
-    parsed = spread(lines).select(
+    parsed = lines.select(
         F.col(path_col).alias("source_file"),
         "line_no",
         "line",
@@ -136,7 +135,7 @@ def report_name_from_staged_path(source_file: Column, serial: Column) -> Column:
     """Staged path minus its last two segments, then ``/<serial>_YYYY-MM-DD.csv`` (date from segments 4-6)."""
     segs = F.split(source_file, "/")
     n = F.size(segs)
-    folder = F.array_join(F.slice(segs, F.lit(1), n - 2), "/")
+    folder = F.array_join(F.slice(segs, F.lit(1), F.greatest(n - 2, F.lit(0))), "/")
     day = F.concat_ws("-", F.get(segs, 3), F.get(segs, 4), F.get(segs, 5))
     return F.concat(folder, F.lit("/"), path_segment(serial), F.lit("_"), day, F.lit(".csv"))
 
@@ -177,12 +176,8 @@ def file_text_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """(file_path, part, text) rows of the ``chosen`` files' reports; concatenated in ``part`` order they are the content.
 
     ``chosen`` holds :func:`with_report_heads` rows of the files to publish.
-    The chosen table is broadcast only under the size check of
-    :func:`broadcast_if_small`, otherwise the lines meet it in a shuffle join.
     """
-    from fleetreport.operators.dimensions import broadcast_if_small
-
-    names = broadcast_if_small(chosen.select("source_file", "file_path"))
+    names = chosen.select("source_file", "file_path")
     body = rows.where(F.col("line").isNotNull()).join(names, "source_file", "inner").select(
         "file_path",
         F.struct(F.lit(1).alias("rank"), F.col("line_no").alias("line_no")).alias("part"),
@@ -196,13 +191,23 @@ def file_text_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return head.unionByName(body)
 
 
-def newest_per_report(reports: DataFrame) -> DataFrame:
-    """Among written reports, flag the file that wins each file_path: latest landed, then greatest source_file."""
-    rank = F.struct(F.col("landed_at"), F.col("source_file"))
-    per_path = Window.partitionBy("file_path")
-    written = reports.where(F.col("status") == "ok")
-    return written.withColumns(
-        {"replaced": rank != F.max(rank).over(per_path), "candidates": F.count(F.lit(1)).over(per_path).cast("int")}
+def with_replaced(reports: DataFrame) -> DataFrame:
+    """Add ``replaced``: another written file with the same file_path landed later (ties: has the greater source_file)."""
+    written = F.col("status") == "ok"
+    rank = F.when(written, F.struct(F.col("landed_at"), F.col("source_file")))
+    # Rejected files have no path; each is a group of its own, so that they don't meet in one task.
+    group = F.when(written, F.col("file_path")).otherwise(F.concat(F.lit("/"), F.col("source_file")))
+    newest = F.max(rank).over(Window.partitionBy(group))
+    return reports.withColumn("replaced", F.coalesce(rank != newest, F.lit(False)))
+
+
+def line_counts(parsed: DataFrame) -> DataFrame:
+    """Per staged file: its lines, the blank and the corrupt ones, and its arrival time."""
+    return parsed.groupBy("source_file").agg(
+        F.count(F.lit(1)).cast("int").alias("lines"),
+        F.count_if("blank").cast("int").alias("blank"),
+        F.count_if("corrupt").cast("int").alias("corrupt"),
+        F.max("landed_at").alias("landed_at"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetreport.functions.json_values import double_text
 from fleetreport.functions.text import folder_day
-from fleetreport.operators.dimensions import broadcast_if_small, customer_names, group_names
+from fleetreport.operators.dimensions import customer_names, group_names
 from fleetreport.operators.sequence import number_within
 from fleetreport.schemas import (
     DAY_KEY_COLUMNS,
@@ -96,21 +96,19 @@ def good_rows(derived: DataFrame) -> DataFrame:
 
 def join_customer(derived: DataFrame, customers: DataFrame) -> DataFrame:
     """Inner join on cust_id = customer_id, adding custname."""
-    dim = broadcast_if_small(customer_names(customers))
+    dim = customer_names(customers)
     return derived.join(dim, derived["cust_id"] == dim["customer_id"], "inner").drop("customer_id")
 
 
 def join_group(df: DataFrame, groups: DataFrame) -> DataFrame:
     """Inner join group_id to the group table, adding group_name; repeated ids multiply rows."""
-    dim = broadcast_if_small(group_names(groups).withColumnRenamed("group_id", "_gid"))
+    dim = group_names(groups).withColumnRenamed("group_id", "_gid")
     return df.join(dim, df["group_id"] == dim["_gid"], "inner").drop("_gid")
 
 
 def join_subgroup(df: DataFrame, groups: DataFrame) -> DataFrame:
     """Inner join subgroup_id to the same group table in its second role, adding subgroup_name."""
-    dim = broadcast_if_small(
-        group_names(groups).select(F.col("group_id").alias("_sgid"), F.col("group_name").alias("subgroup_name"))
-    )
+    dim = group_names(groups).select(F.col("group_id").alias("_sgid"), F.col("group_name").alias("subgroup_name"))
     return df.join(dim, df["subgroup_id"] == dim["_sgid"], "inner").drop("_sgid")
 
 
@@ -143,6 +141,11 @@ def record_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in ["frm_gen_ts", "samples", *rest]]
 
 
+def record_slice() -> Column:
+    """The hour of a record's generation time as text, which cuts a busy key into slices that follow the record order."""
+    return F.coalesce(F.substring("frm_gen_ts", 1, 13), F.lit(""))
+
+
 def order_struct() -> Column:
     """The record order as one comparable struct (struct comparison is field by field, nulls first)."""
     rest = [c for c in STAGED_COLUMNS if c not in ("frm_gen_ts", "samples")]
@@ -161,7 +164,7 @@ def nightly_staging_run(
 ) -> DataFrame:
     """Staged records of one folder day (all days when ``run_date`` is None), numbered by ``seq``."""
     staged = staged_records(for_run_date(messages, run_date), customers, groups, keep_ids=keep_ids)
-    return number_within(staged, DAY_KEY_COLUMNS, record_order(), name="seq")
+    return number_within(staged, DAY_KEY_COLUMNS, record_order(), record_slice())
 
 
 def rejected_messages(messages: DataFrame, customers: DataFrame, groups: DataFrame, run_date=None) -> DataFrame:
@@ -171,8 +174,8 @@ def rejected_messages(messages: DataFrame, customers: DataFrame, groups: DataFra
     cannot multiply a rejected row.
     """
     derived = derived_messages(for_run_date(messages, run_date))
-    cust = broadcast_if_small(customer_names(customers).select(F.col("customer_id").alias("_cid"), "custname"))
-    gids = broadcast_if_small(groups.select(F.col("group_id").alias("_gid")).distinct())
+    cust = customer_names(customers).select(F.col("customer_id").alias("_cid"), "custname")
+    gids = groups.select(F.col("group_id").alias("_gid")).distinct()
     sgids = gids.select(F.col("_gid").alias("_sgid"))
     checked = (
         derived.join(cust, derived["cust_id"] == cust["_cid"], "left")
@@ -212,7 +215,7 @@ def report_keys(messages: DataFrame, customers: DataFrame, groups: DataFrame) ->
     """
     derived = good_rows(derived_messages(messages))
     joined = join_customer(derived, customers)
-    gids = broadcast_if_small(groups.select(F.col("group_id").alias("_gid")).distinct())
+    gids = groups.select(F.col("group_id").alias("_gid")).distinct()
     sgids = gids.select(F.col("_gid").alias("_sgid"))
     flagged = joined.join(gids, F.col("group_id") == gids["_gid"], "left").join(
         sgids, F.col("subgroup_id") == sgids["_sgid"], "left"

@@ -112,7 +112,8 @@ def empty_report_keys(spark: SparkSession, folder: str) -> DataFrame:
 def number_report_keys(spark: SparkSession, folder: str) -> DataFrame:
     keys = stg.report_keys(*_inputs(spark, folder)).select(*DAY_KEY_COLUMNS)
     order = [F.col(c).asc_nulls_first() for c in ["equipmentid", "custname", "rel_smn", "run_date"]]
-    return number_within(keys, [], order, name="groupnum").withColumn("groupnum", F.col("groupnum").cast("bigint"))
+    by_equipment = F.coalesce("equipmentid", F.lit(""))
+    return number_within(keys, [], order, by_equipment, name="groupnum").withColumn("groupnum", F.col("groupnum").cast("bigint"))
 
 
 def filter_equipment(
@@ -134,28 +135,29 @@ def filter_equipment(
 
 
 def parse_samples(spark: SparkSession, folder: str) -> DataFrame:
-    return smp.parse_samples(tables.messages(spark, folder))
+    return smp.parse_samples(tables.spread(tables.messages(spark, folder)))
 
 
 def first_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return smp.first_sample(tables.messages(spark, folder))
+    return smp.first_sample(tables.spread(tables.messages(spark, folder)))
 
 
 def parameter_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return smp.parameter_lookup(tables.messages(spark, folder))
+    return smp.parameter_lookup(tables.spread(tables.messages(spark, folder)))
 
 
 def render_values(spark: SparkSession, folder: str) -> DataFrame:
-    return smp.render_values(tables.messages(spark, folder))
+    return smp.render_values(tables.spread(tables.messages(spark, folder)))
 
 
 def uncatalogued_spns(spark: SparkSession, folder: str) -> DataFrame:
-    return smp.uncatalogued_spns(tables.messages(spark, folder), parameters(spark, folder))
+    return smp.uncatalogued_spns(tables.spread(tables.messages(spark, folder)), parameters(spark, folder))
 
 
 def _readable_records(spark: SparkSession, folder: str) -> tuple[DataFrame, list[cat.Parameter]]:
     params = parameters(spark, folder)
-    staged = stg.staged_records(*_inputs(spark, folder), keep_ids=True)
+    m, c, g = _inputs(spark, folder)
+    staged = stg.staged_records(tables.spread(m), c, g, keep_ids=True)
     # Filter on the cheap condition behind a data line, not on the line itself,
     # so the rendering expressions are evaluated once, in the projection.
     lined = rep.with_lines(staged, params).where(F.col("reject_reason").isNull() & ~F.col("skipped"))
@@ -363,18 +365,22 @@ def summarise_runs(m: DataFrame, c: DataFrame, g: DataFrame) -> DataFrame:
 
 
 def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """uuids on two or more rows; identical when the smallest and largest whole rows are equal."""
+    """uuids on two or more rows; identical when the smallest and largest whole rows are equal.
+
+    Most messages arrive once, so the repeated uuids are found first and only their rows are compared.
+    """
     m = tables.messages(spark, folder)
     row = F.struct(*[F.col(c) for c in m.columns])
+    repeated = m.groupBy("uuid").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("uuid")
     return (
-        m.groupBy("uuid")
+        m.join(repeated, "uuid", "left_semi")
+        .groupBy("uuid")
         .agg(
             F.count(F.lit(1)).cast("int").alias("copies"),
             F.count_distinct("source_file").cast("int").alias("files"),
             F.min(row).alias("_lo"),
             F.max(row).alias("_hi"),
         )
-        .where(F.col("copies") >= 2)
         .select("uuid", "copies", "files", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
     )
 
@@ -395,18 +401,21 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_day_partition(spark: SparkSession, folder: str, run_date: date | None = None) -> DataFrame:
-    """Rows landed in one day's folder; default the latest folder day present.
+    """Rows landed in one day's folder; yesterday's by default.
 
     The folder prefix becomes a pushed-down string filter on the Parquet scan,
     so row groups of other days are skipped.
     """
     m = tables.messages(spark, folder)
-    if run_date is None:
-        _, hi = _day_bounds(m)
-        run_date = hi or previous_day(spark)
+    run_date = run_date or previous_day(spark)
     return stg.for_run_date(m, run_date).select("uuid", "source_file", "frm_gen_ts", F.lit(run_date).alias("run_date"))
 
 
+def scan_latest_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows landed in the latest day's folder that there is, for tables that are no longer written to."""
+    return scan_day_partition(spark, folder, _day_bounds(tables.messages(spark, folder))[1])
+
+
 # -- master data --------------------------------------------------------------------
 
 
@@ -453,15 +462,14 @@ def equipment_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
             F.count(F.when(F.col("datasamplingconfigid").contains(stg.PERIODIC_TOKEN), 1)).alias("periodic"),
         )
     )
-    lined = rep.with_lines(stg.staged_records(m, c, g), params)
-    staged_counts = lined.groupBy("equipmentid", "run_date").agg(
-        F.count(F.lit(1)).alias("staged"),
-        F.count(F.when(F.col("reject_reason").isNull() & ~F.col("skipped"), 1)).alias("data_lines"),
+    per_key = rep.line_parts(rep.record_lines(stg.staged_records(m, c, g), params))
+    staged = per_key.groupBy("equipmentid", "run_date").agg(
+        F.sum("records").alias("staged"),
+        F.sum("data_lines").alias("data_lines"),
+        F.count(F.when(rep.rejected_report_reason().isNull(), 1)).alias("reports"),
     )
-    reports = rep.equipment_reports(stg.staged_records(m, c, g), params)
-    written = reports.groupBy("equipmentid", "run_date").agg(F.count(F.lit(1)).alias("reports"))
     zero = F.lit(0).cast("bigint")
-    out = landed.join(staged_counts, ["equipmentid", "run_date"], "left").join(written, ["equipmentid", "run_date"], "left")
+    out = landed.join(staged, ["equipmentid", "run_date"], "left")
     return out.select(
         "equipmentid",
         "run_date",

@@ -16,7 +16,7 @@ from fleetreport.sources import tables
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return sf.parse_staged_lines(tables.staged_lines(spark, folder))
+    return sf.parse_staged_lines(tables.spread(tables.staged_lines(spark, folder)))
 
 
 def _params(spark: SparkSession, folder: str) -> list[cat.Parameter]:
@@ -72,15 +72,11 @@ def staged_file_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    params = _params(spark, folder)
-    return sf.inventory(sf.file_parts(sf.file_rows(_parsed(spark, folder), params)))
+    return sf.inventory(sf.line_counts(_parsed(spark, folder)))
 
 
 def report_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    reports = file_reports(spark, folder)
-    winners = sf.newest_per_report(reports).select(F.col("source_file").alias("_sf"), "replaced")
-    joined = reports.join(winners, reports["source_file"] == winners["_sf"], "left")
-    return joined.select(
+    return sf.with_replaced(file_reports(spark, folder)).select(
         "source_file",
         "status",
         "reason",
@@ -89,7 +85,7 @@ def report_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "data_lines",
         "first_ts",
         "last_ts",
-        F.coalesce(F.col("replaced"), F.lit(False)).alias("replaced"),
+        "replaced",
     )
 
 
@@ -109,5 +105,8 @@ def missing_notified_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def notice_driven_reports(spark: SparkSession, folder: str) -> DataFrame:
     keys = sf.notice_keys(tables.file_notices(spark, folder))
-    outcomes = sf.notice_outcomes(keys, file_reports(spark, folder))
+    notified = keys.select(F.col("decoded").alias("file_path"))
+    lines = tables.spread(tables.staged_lines(spark, folder)).join(notified, "file_path", "left_semi")
+    params = _params(spark, folder)
+    outcomes = sf.notice_outcomes(keys, sf.with_reports(sf.file_summaries(sf.parse_staged_lines(lines), params), params))
     return outcomes.select("notice_id", "pos", "object_key", "decoded_path", "found", "report_path", "status")

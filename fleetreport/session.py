@@ -46,21 +46,6 @@ def checkpoint_setting(spark: SparkSession) -> str | None:
         return None
 
 
-def shared_checkpoint_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
-
-    Streaming checkpoints and lineage cuts must live on storage every executor
-    and the driver can reach, so the library never invents a local folder.
-    """
-    root = checkpoint_setting(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running this job"
-        )
-    return root.rstrip("/")
-
-
 def output_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job's outputs, on storage the whole cluster shares.
 

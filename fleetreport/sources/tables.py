@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer splits than the cluster has cores.
+    """Round-robin a table just read over all cores when it has fewer splits than the cluster has cores.
 
     Per-row JSON parsing is the heavy part of most jobs; a small input stored
     in few row groups would otherwise run on a few cores.  Large inputs already

@@ -1,4 +1,4 @@
-"""The physical plans keep to their design: JVM-only expressions, broadcast dimensions, one key shuffle."""
+"""The physical plans keep to their design: JVM-only expressions, broadcast dimensions, few shuffles."""
 
 import re
 
@@ -14,7 +14,10 @@ def test_daily_reports_plan(spark, medium):
     plan = _plan(daily.daily_report_run(spark, medium))
     assert "EvalPython" not in plan
     assert len(re.findall(r"BroadcastHashJoin", plan)) == 3
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    # Records are put in order by hourly slices of a key, then each report gathers its lines without the samples text.
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+    gathered = [line for line in plan.split("\n") if "collect_list" in line]
+    assert gathered and not any("samples" in line for line in gathered)
     assert "StringContains(datasamplingconfigid,Periodic1)" in plan
 
 

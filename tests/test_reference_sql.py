@@ -33,7 +33,7 @@ CASES = {
     "header_lines": (daily.header_lines, reference_sql.HEADER_LINES_SQL),
     "decode_file_path": (staged.decode_file_path, reference_sql.DECODE_FILE_PATH_SQL),
     "missing_notified_files": (staged.missing_notified_files, reference_sql.MISSING_NOTIFIED_FILES_SQL),
-    "scan_day_partition": (daily.scan_day_partition, reference_sql.SCAN_DAY_PARTITION_SQL),
+    "scan_day_partition": (daily.scan_latest_day, reference_sql.SCAN_DAY_PARTITION_SQL),
     "staged_file_inventory": (staged.staged_file_inventory, reference_sql.STAGED_FILE_INVENTORY_SQL),
     "last_record_serial": (daily.last_record_serial, reference_sql.LAST_RECORD_SERIAL_SQL),
     "serial_mismatch_reports": (daily.serial_mismatch_reports, reference_sql.SERIAL_MISMATCH_REPORTS_SQL),

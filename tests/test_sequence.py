@@ -2,24 +2,41 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetreport.operators.sequence import number_within
+from fleetreport.plans import daily
 
 
-def test_matches_row_number_with_a_hot_key(spark):
+@pytest.fixture(params=["true", "false"])
+def exchange_reuse(request, spark):
+    spark.conf.set("spark.sql.exchange.reuse", request.param)
+    yield
+    spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_matches_row_number_with_a_hot_key_and_a_column_outside_the_order(spark, exchange_reuse):
     rng = random.Random(7)
-    rows = [("hot" if rng.random() < 0.6 else f"k{rng.randrange(20)}", rng.randrange(10**6), i) for i in range(5000)]
-    rows += [("hot", 5, 10**6), ("hot", 5, 10**6 + 1), ("odd", None, 0)]
-    df = spark.createDataFrame(rows, "key string, ts int, tie int")
+    rows = [("hot" if rng.random() < 0.6 else f"k{rng.randrange(20)}", rng.randrange(10**6), i, f"payload {i}") for i in range(5000)]
+    rows += [("hot", 5, 10**6, None), ("hot", 5, 10**6 + 1, "x"), ("odd", None, 0, "x")]
+    df = spark.createDataFrame(rows, "key string, ts int, tie int, payload string").repartition(13)
     order = [F.col("ts").asc_nulls_first(), F.col("tie").asc_nulls_first()]
-    got = number_within(df, ["key"], order, partitions=13)
+    got = number_within(df, ["key"], order, slice_by=F.coalesce(F.floor(F.col("ts") / 50_000), F.lit(-1)))
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("key").orderBy(*order)).cast("int"))
-    assert sorted(got.collect()) == sorted(want.collect())
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
 
 
 def test_without_keys_numbers_everything(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("v"))
-    got = number_within(df, [], [F.col("v")], name="n", partitions=5)
+    got = number_within(df, [], [F.col("v")], slice_by=F.floor(F.col("v") / 100), name="n")
     assert sorted((r.v, r.n) for r in got.collect()) == [(i, i + 1) for i in range(1000)]
+
+
+def test_staging_numbers_every_record(spark, medium, exchange_reuse):
+    staged = daily.nightly_staging_run(spark, medium)
+    keys = ["custname", "rel_smn", "equipmentid", "run_date"]
+    assert staged.count() == daily.staged_records(spark, medium).count()
+    per_key = staged.groupBy(*keys).agg(F.count("*").alias("n"), F.countDistinct("seq").alias("seqs"), F.max("seq").alias("last"))
+    assert per_key.where("n <> seqs or n <> last").count() == 0
