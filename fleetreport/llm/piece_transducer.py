@@ -34,9 +34,11 @@ from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 # A worker keeps the encodings of at most this many short parts, and as many neighbour weights.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 REMEMBERED_CHARS = 48
 UNKNOWN = -1
+# So many documents' ids are held at a time.
+ROWS_AT_ONCE = 500
 
 
 class PieceTransducer:
@@ -55,16 +57,19 @@ class PieceTransducer:
         self.texts = [p.piece for p in model.pieces]
         self.scores = [p.score for p in model.pieces]
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
-        self.silent = {i for i, p in enumerate(model.pieces) if p.type == kinds.CONTROL}
         self.unknown_id = next(i for i, p in enumerate(model.pieces) if p.type == kinds.UNKNOWN)
-        self.unknown_text = model.trainer_spec.unk_surface
+        # What each id stands for when read back; control pieces stand for nothing.
+        self.written = [b"" if p.type == kinds.CONTROL else p.piece.encode() for p in model.pieces]
+        self.written[self.unknown_id] = model.trainer_spec.unk_surface.encode()
+        for byte, i in self.bytes.items():
+            self.written[i] = bytes([byte])
         self.pieces = {p.piece: i for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL}
         # The tree of prefixes: a piece's id, or UNKNOWN for a prefix that is no piece itself.
         self.prefixes = {piece[:n]: UNKNOWN for piece in self.pieces for n in range(1, len(piece))} | self.pieces
         self.unknown_weight = 10.0 - min(self.scores)
         self.parts = self._part_pattern()
         self.remembered: dict[str, bytes] = {}
+        self.remembered_before: dict[str, bytes] = {}
         self.neighbours: dict[tuple[int, int], bool] = {}
 
     def _part_pattern(self) -> re.Pattern:
@@ -162,6 +167,19 @@ class PieceTransducer:
         return self._byte_pair_path(part) if self.byte_pairs else self._unigram_path(part)
 
     def _solve(self, part: str) -> bytes:
+        """Ids of a part that was not met lately.
+
+        A full table is set aside and what is still in use moves to the new one,
+        so that frequent parts stay while rare ones are forgotten.
+        """
+        solved = self.remembered_before.get(part) or self._solved(part)
+        if len(part) <= REMEMBERED_CHARS:
+            if len(self.remembered) >= REMEMBERED // 2:
+                self.remembered_before, self.remembered = self.remembered, {}
+            self.remembered[part] = solved
+        return solved
+
+    def _solved(self, part: str) -> bytes:
         ids: list[int] = []
         for piece in self.shortest_path(part):
             if piece >= 0:
@@ -170,29 +188,15 @@ class PieceTransducer:
                 ids.extend(self.bytes[b] for b in chr(UNKNOWN - piece).encode())
             elif not ids or ids[-1] != self.unknown_id:
                 ids.append(self.unknown_id)
-        solved = np.array(ids, np.int32).tobytes()
-        if len(part) <= REMEMBERED_CHARS:
-            if len(self.remembered) >= REMEMBERED:
-                self.remembered.clear()
-            self.remembered[part] = solved
-        return solved
+        return np.array(ids, np.int32).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as an int32 array."""
-        remembered = self.remembered
-        return np.frombuffer(b"".join([remembered.get(p) or self._solve(p) for p in self.parts.findall(self.normalise(text))]), np.int32)
+        return np.frombuffer(b"".join([self.remembered.get(p) or self._solve(p) for p in self.parts.findall(self.normalise(text))]), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids: the transducer read the other way.  Broken byte sequences become U+FFFD."""
-        out = bytearray()
-        for i in ids:
-            if i in self.byte_of:
-                out.append(self.byte_of[i])
-            elif i == self.unknown_id:
-                out += self.unknown_text.encode()
-            elif i not in self.silent:
-                out += self.texts[i].encode()
-        text = out.decode("utf-8", "replace").replace(SPACE, " ")
+        text = b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")
         return text[1:] if self.dummy_prefix and text.startswith(" ") else text
 
 
@@ -213,7 +217,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = worker_transducer(model)
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             found = [None if (text := value.as_py()) is None else transducer.encode(text) for value in batch.column(1)]
             sizes = np.array([0 if ids is None else len(ids) for ids in found], np.int64)
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
@@ -227,12 +231,15 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
-    """The texts of ``ids``: ``doc_id, text``; null ids give a null text."""
+    """``doc_id, ids, n_ids`` as given, and the ``text`` that the ids stand for; null ids give a null text."""
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = worker_transducer(model)
-        for batch in batches:
-            texts = [None if (ids := value.as_py()) is None else transducer.decode(ids) for value in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
+            lists = batch.column(1)
+            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+            known = lists.is_valid().to_numpy(zero_copy_only=False)
+            texts = [transducer.decode(ids[a:b].tolist()) if there else None for a, b, there in zip(ends, ends[1:], known)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "n_ids", "text"])
+
+    return encoded.select("doc_id", "ids", "n_ids").mapInArrow(decode, "doc_id long, ids array<int>, n_ids long, text string")

@@ -89,5 +89,6 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids of each document."""
-    return piece_transducer.encode_documents(_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL))
+    """Piece ids of each document, and the text that they decode to."""
+    model = tokenizer_file(PIECE_MODEL)
+    return piece_transducer.decode_documents(piece_transducer.encode_documents(_table(spark, folder, "documents"), model), model)
