@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetreport.llm import (
+    bit_sliced_search,
+    contour_whitening,
     decontamination,
     language_id,
     piece_transducer,
@@ -92,3 +94,14 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of each document, and the text that they decode to."""
     model = tokenizer_file(PIECE_MODEL)
     return piece_transducer.decode_documents(piece_transducer.encode_documents(_table(spark, folder, "documents"), model), model)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return bit_sliced_search.top_matches(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings along the eight directions of most variance, with equal variance in each."""
+    return contour_whitening.whiten(_table(spark, folder, "embeddings"))
