@@ -174,16 +174,19 @@ def first_sample(messages: DataFrame) -> DataFrame:
     )
 
 
-def parameter_lookup(messages: DataFrame) -> DataFrame:
-    """One row per distinct parameter key of sample 0, valued from the last block holding it."""
-    viewed = with_sample_view(messages.select("uuid", "source_file", "samples"))
+def parameter_lookup(messages: DataFrame, *carried: str) -> DataFrame:
+    """One row per distinct parameter key of sample 0, valued from the last block holding it.
+
+    The message columns named in ``carried`` come first, ``uuid`` and ``source_file`` unless others are given.
+    """
+    carried = carried or ("uuid", "source_file")
+    viewed = with_sample_view(messages.select(*carried, "samples"))
     viewed = viewed.where((F.col("_sv.kind") == "array") & F.col("_sv.first_is_object"))
     found = viewed.select(
-        "uuid",
-        "source_file",
+        *carried,
         F.explode(J.distinct_last_readings(J.reading_entries(F.coalesce(F.col("_sv.blocks"), F.array())))).alias("r"),
     )
-    return found.select("uuid", "source_file", F.col("r.spn").alias("spn"), J.render_value(F.col("r.value")).alias("value"))
+    return found.select(*carried, F.col("r.spn").alias("spn"), J.render_value(F.col("r.value")).alias("value"))
 
 
 def render_values(messages: DataFrame) -> DataFrame:
