@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Characters that force a CSV cell to be quoted (RFC 4180).
 _CSV_SPECIAL = r'[,"\r\n]'
+_EMPTY_OR_DOTS = r"(^|/)\.{0,2}(/|$)"
 
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 _ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
@@ -43,6 +44,11 @@ def path_segment(c: Column) -> Column:
     return F.when(c.rlike(r"^\.+$"), F.replace(c, F.lit("."), F.lit("%2E"))).otherwise(escaped)
 
 
+def is_safe_path(path: Column) -> Column:
+    """True for paths below a folder: not absolute, and without empty, '.' and '..' segments."""
+    return F.coalesce(~path.rlike(_EMPTY_OR_DOTS), F.lit(False))
+
+
 def model_segment(rel_smn: Column) -> Column:
     """Folder name of a service model: spaces become '_' before escaping."""
     return path_segment(F.replace(rel_smn, F.lit(" "), F.lit("_")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetreport.functions.text import csv_cell, csv_field_count, model_segment, path_segment
+from fleetreport.functions.text import csv_cell, csv_field_count, is_safe_path, model_segment, path_segment
 from fleetreport.operators.catalogue import Parameter, header_texts
 from fleetreport.operators.samples import with_data_line
 from fleetreport.operators.sequence import place_within
@@ -239,10 +239,14 @@ def report_heads(parts: DataFrame, params: list[Parameter], quote: bool = True)
 
 
 def rejected_parts(parts: DataFrame) -> DataFrame:
-    """Report keys of :func:`line_parts` rows that get no file, with the reason."""
-    return parts.select(*DAY_KEY_COLUMNS, rejected_report_reason().alias("reason"), "records").where(
-        F.col("reason").isNotNull()
-    )
+    """Report keys of :func:`line_parts` rows that get no file, with the reason.
+
+    Besides those without metadata or serial these are the ones whose names make no
+    usable path, such as an empty customer name.
+    """
+    path = report_path(F.col("custname"), F.col("rel_smn"), F.col("equipmentid"), F.col("run_date"), F.col("last_serial"))
+    reason = F.coalesce(rejected_report_reason(), F.when(~is_safe_path(path), F.lit("no usable file name")))
+    return parts.select(*DAY_KEY_COLUMNS, reason.alias("reason"), "records").where(F.col("reason").isNotNull())
 
 
 def report_text_rows(lines: DataFrame, heads: DataFrame) -> DataFrame:

@@ -3,8 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetreport.sinks.files import safe_relative_path, write_files
+from fleetreport.functions.text import is_safe_path
+from fleetreport.journal import Journal
+from fleetreport.sinks.files import publish_files, safe_relative_path, write_files
 
 
 def _read_all(root):
@@ -46,3 +49,43 @@ def test_two_partitions_with_one_path_fail(spark, tmp_path):
     with pytest.raises(Exception):
         write_files(df.sortWithinPartitions("content"), str(tmp_path))
     assert not os.path.exists(os.path.join(str(tmp_path), "same.csv"))
+
+
+def test_killed_and_restarted_publish_leaves_exact_files(spark, tmp_path):
+    rows = [(f"Acme/E{i}/2024/06/{i}.csv", f"line {i}\n" * i) for i in range(1, 30)]
+    given = spark.createDataFrame(rows, "file_path string, content string").repartition(4)
+    root, folder = str(tmp_path / "reports"), str(tmp_path / "run-2024-06-01")
+    # A folder in the place of one report stops the run when some files have their names and others don't.
+    os.makedirs(f"{root}/{rows[20][0]}/in the way")
+    with pytest.raises(Exception):
+        publish_files(given, root, Journal(spark, folder))
+    os.rename(f"{root}/{rows[20][0]}", str(tmp_path / "moved away"))
+
+    never = given.select("file_path", F.raise_error(F.lit("written twice")).cast("string").alias("content"))
+    listed = publish_files(never, root, Journal(spark, folder))
+    assert _read_all(root) == {p: c.encode() for p, c in rows}
+    assert {r.file_path: r.bytes for r in listed.collect()} == {p: len(c) for p, c in rows}
+    assert publish_files(never, root, Journal(spark, folder)).count() == len(rows)
+
+
+def test_a_step_cut_short_is_done_again(spark, tmp_path):
+    def broken():
+        return spark.range(20).select(F.when(F.col("id") < 19, F.col("id")).otherwise(F.raise_error(F.lit("killed"))).alias("id"))
+
+    with pytest.raises(Exception, match="killed"):
+        Journal(spark, str(tmp_path)).step("numbers", broken)
+    first = Journal(spark, str(tmp_path))
+    assert first.step("numbers", lambda: spark.range(3)).count() == 3
+    second = Journal(spark, str(tmp_path))
+    assert second.step("numbers", broken).count() == 3
+    second.forget("numbers")
+    assert second.step("numbers", broken).count() == 3
+    first.forget("numbers")
+    with pytest.raises(Exception, match="killed"):
+        second.step("numbers", broken)
+
+
+def test_safe_paths_as_a_column(spark):
+    paths = ["../x.csv", "/abs.csv", "a//b.csv", "a/./b.csv", "", "a/../../b", "a/", None, "a/b.csv", "a/.b", "a/...", "a b/..c/d"]
+    rows = spark.createDataFrame([(p,) for p in paths], "path string")
+    assert [r[0] for r in rows.select(is_safe_path(F.col("path"))).collect()] == [False] * 8 + [True] * 4
