@@ -8,7 +8,6 @@ is the mean over all its windows.  Training is plain numpy on a bounded sample.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,7 +25,11 @@ EPOCHS = 12
 PER_LANGUAGE = 1500
 WINDOWS_PER_DOCUMENT = 5
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    """Whether a text holds a letter of any script; fractions and numbers in circles are none."""
+    return any(map(str.isalpha, text or ""))
 
 
 def byte_windows(text: str) -> np.ndarray:
@@ -99,7 +102,7 @@ class ByteNetwork:
         return self
 
     def classify(self, text: str | None) -> tuple[str, float]:
-        if not text or not LETTER.search(text):
+        if not has_letter(text):
             return UNDETERMINED, 0.0
         mean = self.probabilities(byte_windows(text)).mean(axis=0, dtype=np.float64)
         best = int(mean.argmax())
@@ -111,7 +114,7 @@ def _training_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         rows, labels = [], []
         for text, label in zip(batch.column(0), batch.column(1)):
-            if not LETTER.search(body := text.as_py()):
+            if not has_letter(body := text.as_py()):
                 continue
             windows = byte_windows(body)
             picked = windows[np.unique(np.linspace(0, len(windows) - 1, WINDOWS_PER_DOCUMENT).astype(int))]
