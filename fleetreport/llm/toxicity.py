@@ -4,8 +4,9 @@ The lexicon holds the words that labelled abusive texts use far more often than
 others.  It is kept as a trie and intersected with Levenshtein automata: reading
 a word moves through pairs of a trie node and the edits spent so far.  Those sets
 are made deterministic as they are met, so that a word costs one look-up for each
-character.  A found term counts for more beside other terms, and for less inside
-quotation marks.  A logistic model turns what a text holds into its score.
+character.  A found term counts for more beside other terms, and for less if the
+nearest quotation marks around it open before and close after it.  A logistic
+model turns what a text holds into its score.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from fleetreport.llm.samples import labelled_sample
 from fleetreport.llm.storage import stored
 
 PER_LABEL = 4000
-LEXICON_ENTRIES = 5000
 # A term occurs in this share of the abusive texts, in this many of them, and so many times as often as elsewhere.
+# The share also bounds the lexicon: it holds at most 200 times as many terms as an abusive text has words.
 LEAST_SHARE, LEAST_TEXTS, LEAST_RATIO = 0.005, 4, 12
 # Terms of at least this length may be misspelled by one edit.
 FUZZY_LENGTH = 5
@@ -32,10 +33,22 @@ THRESHOLD = 0.7
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_STATES = 200_000
 WORD = re.compile(r"[^\W\d_]+")
-QUOTES = re.compile("[\"“”„«»]")
+# A quotation is looked for within so many characters of a term, before it and after it.
+QUOTE_REACH = 200
+MARKS = '"“”„«»'
+OPENED = re.compile(rf"(?<!\w)[{MARKS}](?!\s)[^{MARKS}]*$")
+CLOSED = re.compile(rf"[^{MARKS}]*(?<!\s)[{MARKS}]")
 FEATURES = 5
 
 
+def is_quoted(text: str, start: int, end: int) -> bool:
+    """Whether the nearest quotation marks around a place in a text are one that opens and one that closes.
+
+    A mark opens if no letter or digit is right before it and no space right after, so an inch sign does not.
+    """
+    return bool(OPENED.search(text[max(0, start - QUOTE_REACH) : start]) and CLOSED.match(text[end : end + QUOTE_REACH]))
+
+
 class FuzzyLexicon:
     """The lexicon's trie and its lazily determined automaton."""
 
@@ -121,15 +134,13 @@ class FuzzyLexicon:
         if not hits:
             return [0.0] * FEATURES
         exact = near = quoted = beside = 0.0
-        last, n, marks, read = None, 0, 0, 0
+        last, n = None, 0
         for i, word in enumerate(WORD.finditer(lowered)):
             hit = hits.get(word.group())
             if not hit:
                 continue
-            marks += len(QUOTES.findall(lowered, read, word.start()))
-            read = word.start()
             weight, n = self.weights[hit[0]], n + 1
-            if marks % 2:
+            if is_quoted(lowered, *word.span()):
                 quoted += weight
             elif hit[1]:
                 near += weight
@@ -189,8 +200,6 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Tox
         .where(F.col("abusive") >= max(LEAST_TEXTS, LEAST_SHARE * abusive))
         .select("word", F.log(ratio).alias("weight"))
         .where(F.col("weight") >= float(np.log(LEAST_RATIO)))
-        .orderBy(F.desc("weight"), "word")
-        .limit(LEXICON_ENTRIES)
     )
     model = ToxicityModel({row.word: row.weight for row in terms.collect()})
     shared = docs.sparkSession.sparkContext.broadcast(model)
