@@ -1,17 +1,26 @@
 """Exact quantiles of groups of any size.
 
 Equal values are counted first, which already happens before the shuffle.  The
-range of each group is then cut into slices of equal width; from the rows that
-each slice holds follows the slice in which a quantile lies, and only that one
-is sorted.  A group that holds most of all rows is thus the work of many tasks.
+values are then cut into slices, each from its value alone; from the rows that
+each slice of a group holds follows the slice in which a quantile lies, and only that
+one is sorted.  A group that holds most of all rows is thus the work of many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICES = 1024
+# How many slices there are while a value grows to e times its size.
+SLICES = 4096
+
+
+def _slice(value: Column) -> Column:
+    """A number that never falls while ``value`` rises, NaN being the greatest value."""
+    size = F.signum(value) * F.log1p(F.abs(value) * 1e6)
+    number = F.when(F.isnan(value), F.lit(2**63 - 1)).otherwise(F.floor(size * SLICES))
+    # Never null, or Spark would filter the values for one side of a join and work them out twice.
+    return F.coalesce(number, F.lit(0))
 
 
 def quantiles(values: DataFrame, keys: list[str], value: str, percents: dict[str, int]) -> DataFrame:
@@ -24,18 +33,26 @@ def quantiles(values: DataFrame, keys: list[str], value: str, percents: dict[str
     known = values.where(F.col(value).isNotNull())
     # Inside a struct null keys are equal to each other, also when joined.
     counted = known.groupBy(F.struct(*keys).alias("key"), F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    spans = counted.groupBy("key").agg(F.min("value").alias("least"), F.max("value").alias("greatest"), F.sum("n").alias("rows"))
-    # Halved, so that the widest range does not overflow.  Each step keeps the order of the values.
-    part = F.try_divide(F.col("value") / 2 - F.col("least") / 2, F.col("greatest") / 2 - F.col("least") / 2)
-    sliced = counted.join(spans, "key").withColumn("slice", F.coalesce(F.floor(part * SLICES), F.lit(0)))
-
-    so_far = Window.partitionBy("key").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
-    held = sliced.groupBy("key", "slice", "rows").agg(F.sum("n").alias("held")).withColumn("upto", F.sum("held").over(so_far))
+    sliced = counted.withColumn("slice", _slice(F.col("value")))
+
+    group = Window.partitionBy("key")
+    so_far = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
+    held = (
+        sliced.groupBy("key", "slice")
+        .agg(F.sum("n").alias("held"), F.max("value").alias("greatest"))
+        .withColumn("upto", F.sum("held").over(so_far))
+        .withColumn("rows", F.sum("held").over(group))
+        .withColumn("greatest", F.max("greatest").over(group))
+    )
     places = [F.struct(F.lit(name).alias("name"), F.expr(f"(rows * {p} + 99) div 100").alias("place")) for name, p in percents.items()]
-    wanted = held.select("key", "slice", "upto", (F.col("upto") - F.col("held")).alias("before"), F.inline(F.array(*places)))
-    marks = wanted.where("place > before and place <= upto").select("key", "slice", "name", (F.col("place") - F.col("before")).alias("nth"))
+    wanted = held.select("key", "slice", "rows", "greatest", "upto", (F.col("upto") - F.col("held")).alias("before"), F.inline(F.array(*places)))
+    marks = wanted.where("place > before and place <= upto").select(
+        "key", "slice", "rows", "greatest", "name", (F.col("place") - F.col("before")).alias("nth")
+    )
 
     in_order = Window.partitionBy("key", "name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    reached = sliced.join(marks, ["key", "slice"]).withColumn("reached", F.sum("n").over(in_order)).where("reached >= nth")
+    # Spark takes values unpacked from nested columns for few and would broadcast all of them, so the join has to be a merge.
+    chosen = sliced.join(marks.hint("merge"), ["key", "slice"])
+    reached = chosen.withColumn("reached", F.sum("n").over(in_order)).where("reached >= nth")
     found = [F.min(F.when(F.col("name") == name, F.col("value"))).alias(name) for name in percents]
     return reached.groupBy("key", "rows", "greatest").agg(*found).select("key.*", "rows", "greatest", *percents)

@@ -128,3 +128,14 @@ def test_quantiles_of_odd_groups(spark):
         own = sorted(groups[r.k])
         assert (r.rows, r.greatest) == (len(own), own[-1])
         assert [r.low, r.mid, r.high, r.top] == [own[math.ceil(len(own) * p / 100) - 1] for p in (1, 50, 95, 100)]
+
+
+def test_quantiles_work_out_the_values_once_and_never_broadcast_them(spark, capsys):
+    # Made-up numbers: a table that looks tiny holds very many values in its lists.
+    numbers = spark.range(4).selectExpr("id as k", "explode(sequence(1, 50000)) as n").selectExpr("k", "cast(n as double) as v")
+    found = quantiles(numbers, ["k"], "v", {"mid": 50})
+    found.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+    assert sorted(map(tuple, found.collect())) == [(k, 50000, 50000.0, 25000.0) for k in range(4)]
+    found.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
