@@ -2,11 +2,13 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fleetreport.functions.text import is_safe_path
 from fleetreport.journal import Journal
+from fleetreport.sinks import files
 from fleetreport.sinks.files import publish_files, safe_relative_path, write_files
 
 
@@ -30,6 +32,36 @@ def test_exact_names_and_bytes(spark, tmp_path):
     assert _read_all(str(tmp_path)) == {p: c.encode("utf-8") for p, c in rows}
 
 
+def test_a_files_rows_of_one_batch_are_written_at_once(tmp_path, monkeypatch):
+    calls = []
+    store, base = files.filesystem(str(tmp_path))
+
+    class Watched:
+        def create_dir(self, *args, **more):
+            calls.append("folder")
+            store.create_dir(*args, **more)
+
+        def open_output_stream(self, path):
+            stream = store.open_output_stream(path)
+
+            class Stream:
+                close = stream.close
+
+                def write(self, data):
+                    calls.append("write")
+                    stream.write(data)
+
+            return Stream()
+
+    monkeypatch.setattr(files, "filesystem", lambda _: (Watched(), base))
+    rows = [("a.csv", b"1\n"), ("a.csv", None), ("a.csv", b"2\n"), ("b.csv", b"3\n")]
+    batch = pa.RecordBatch.from_pydict({"file_path": [p for p, _ in rows], "content": [c for _, c in rows]})
+    listed = [b.to_pylist()[0] for b in files._write_under_temporary_names(str(tmp_path))([batch, batch.slice(3)])]
+    assert calls == ["folder", "write", "write", "write"]
+    assert [(r["file_path"], r["bytes"]) for r in listed] == [("a.csv", 4), ("b.csv", 4)]
+    assert [open(r["written"], "rb").read() for r in listed] == [b"1\n2\n", b"3\n3\n"]
+
+
 def test_rerun_replaces_files(spark, tmp_path):
     df1 = spark.createDataFrame([("a/b.csv", "one\n")], "file_path string, content string")
     df2 = spark.createDataFrame([("a/b.csv", "two\n")], "file_path string, content string")
