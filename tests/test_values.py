@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetreport.functions import json_values as J
+from fleetreport.functions.text import csv_cells
 
 SPECIAL = [6.646445789876159e16, 0.0, -0.0, 1.5, 100.0, 1e16, 1e15, 9999999999999998.0, 1e-4, 1e-5, 3e-07, 12345678.9, 0.1, 2.5e-300, 1.7976931348623157e308]
 
@@ -65,3 +66,16 @@ def test_negative_zero_inside_strings_is_untouched(spark):
     ).first().r
     assert parsed == ["x:-0.0,", "-0.0", "0", "-0.0"]
     assert not math.copysign(1, -0.0) > 0
+
+
+def test_cells_of_a_line_are_quoted_one_by_one(spark):
+    rows = [([],), (["1", "", "2.5"],), (["a,b", "", 'say "x"', "1"],), (["1\n2", "3"],)]
+    got = spark.createDataFrame(rows, "cells array<string>").select(csv_cells(F.col("cells"))).collect()
+    assert [r[0] for r in got] == [[], ["1", "", "2.5"], ['"a,b"', "", '"say ""x"""', "1"], ['"1\n2"', "3"]]
+
+
+def test_a_key_repeated_between_blocks_keeps_its_last_value(spark):
+    text = '[{"parameters":{"1":"2024-06-01","2":-0.0}},{"parameters":null},7,{"parameters":{"2":5,"3":-0}}]'
+    found = J.distinct_last_readings(J.reading_entries(J.as_array(J.parse_readings_json(F.lit(text)))))
+    got = spark.range(1).select(F.explode(found).alias("r")).select("r.spn", J.render_value(F.col("r.value"))).collect()
+    assert [tuple(r) for r in got] == [("1", "2024-06-01"), ("2", "5"), ("3", "0")]
