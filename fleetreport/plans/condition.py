parameter_drift: deal numbers out by engine and day, in one shuffle

Symptom: On 0.09 GB of messages parameter_drift wrote 235 MB of shuffle data, well over twice its input.
Evidence: Making readings distinct dealt them out by every column, 132 MB, so the rows of one sample lay far apart and compressed badly; the level of each day then needed a second shuffle of 77 MB.
Fix: sample_numbers can deal readings out by engine and day. Copies are then found by one sort in place, and each day's level is worked out where its readings already are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1490 -> 1117 s, shuffle 3.06 -> 0.98 GB, spill 0.00 -> 0.41 GB, read 0.55 -> 0.55 GB, longest task 61 -> 43 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 7877 -> 5180 s, shuffle 20.40 -> 6.41 GB, spill 9.08 -> 2.84 GB, read 3.28 -> 3.28 GB, longest task 85 -> 54 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1308 -> 1052 s, shuffle 3.06 -> 0.98 GB, spill 0.00 -> 0.41 GB, read 0.55 -> 0.55 GB, longest task 50 -> 40 s, peak JVM execution memory of a task 604 -> 570 MB.

@@ -88,7 +88,7 @@ def parameter_drift(spark: SparkSession, folder: str) -> DataFrame:
     place is one number for each day of an engine's life.
     """
     engine = ["equipmentid", "componentserialnumber"]
-    numbers = sample_numbers(tables.spread(tables.messages(spark, folder)), tables.catalogue(spark, folder), *engine)
+    numbers = sample_numbers(tables.spread(tables.messages(spark, folder)), tables.catalogue(spark, folder), *engine, by_day=True)
     levels = numbers.groupBy(*engine, "spn", "day").agg(F.expr("percentile_disc(0.5) within group (order by number)").alias("level"))
     series = levels.groupBy(*engine, "spn").agg(F.array_sort(F.collect_list(F.struct("day", "level"))).alias("series")).where("size(series) > 1")
     sloped = series.withColumn("slopes", F.array_sort(_slopes(F.col("series"))))

@@ -77,6 +77,12 @@ def test_parameter_drift(spark, folder):
         assert found[key][:5] == row[:5] and found[key][5] == pytest.approx(row[5])
 
 
+def test_parameter_drift_shuffles_the_numbers_once(spark, small, capsys):
+    condition.parameter_drift(spark, small).explain()
+    # The second shuffle brings the days of an engine together.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 @pytest.mark.parametrize("window", [timedelta(hours=24), timedelta(hours=7)])
 def test_fault_lead_up(spark, folder, window):
     read = defaultdict(list)
