peer_deviation: shuffle each equipment's numbers once to find their middle

Symptom: On 0.09 GB of messages peer_deviation wrote 514 MB of shuffle data and read 607 MB.
Evidence: All numbers were shuffled five times, 92 to 119 MB each: to make them distinct, to count equal values, to count slices, to add the slices up, and to join them with the slices looked for.
Fix: quantiles deals values out by group and slice once and counts, joins and sorts them there. It also takes values counted beforehand, and few slices where groups are small. Readings come dealt out by equipment and day, so equal numbers of a day are counted before they are shuffled. delivery_delays finds its quantiles in the same way and saves one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1352 -> 1080 s, shuffle 5.65 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 52 -> 44 s, peak JVM execution memory of a task 839 -> 742 MB; at 6 GB of input CPU 7419 -> 4799 s, shuffle 35.28 -> 10.43 GB, spill 7.20 -> 0.00 GB, read 3.24 -> 3.24 GB, longest task 89 -> 66 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1448 -> 894 s, shuffle 5.65 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 54 -> 36 s, peak JVM execution memory of a task 839 -> 742 MB.

@@ -11,29 +11,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# How many slices there are while a value grows to e times its size.
+# How many slices there are while a value grows to e times its size: many for groups of any size, few for many small groups.
 SLICES = 4096
+FEW_SLICES = 4
 
 
-def _slice(value: Column) -> Column:
+def _slice(value: Column, slices: int) -> Column:
     """A number that never falls while ``value`` rises, NaN being the greatest value."""
     size = F.signum(value) * F.log1p(F.abs(value) * 1e6)
-    number = F.when(F.isnan(value), F.lit(2**63 - 1)).otherwise(F.floor(size * SLICES))
+    number = F.when(F.isnan(value), F.lit(2**63 - 1)).otherwise(F.floor(size * slices))
     # Never null, or Spark would filter the values for one side of a join and work them out twice.
     return F.coalesce(number, F.lit(0))
 
 
-def quantiles(values: DataFrame, keys: list[str], value: str, percents: dict[str, int]) -> DataFrame:
+def quantiles(
+    values: DataFrame, keys: list[str], value: str, percents: dict[str, int], times: str | None = None, slices: int = SLICES
+) -> DataFrame:
     """Per group of ``keys``: ``rows``, ``greatest``, and one column for each entry of ``percents``.
 
     A quantile is the smallest value such that at least so many per cent of the
     group's values are no greater; 50 gives the middle value, or the lower of the
     two middle ones.  Null values do not count; a null key is a key like any other.
+
+    Values that are counted already, if only in part, are not counted again: the column
+    ``times`` tells how many equal values a row stands for.  The number of ``slices`` of
+    each group is shuffled: where groups are small, few slices are much less than all values.
     """
     known = values.where(F.col(value).isNotNull())
     # Inside a struct null keys are equal to each other, also when joined.
-    counted = known.groupBy(F.struct(*keys).alias("key"), F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    sliced = counted.withColumn("slice", _slice(F.col("value")))
+    entry = [F.struct(*keys).alias("key"), F.col(value).alias("value")]
+    counted = known.select(*entry, F.col(times).alias("n")) if times else known.groupBy(*entry).agg(F.count(F.lit(1)).alias("n"))
+    # Dealt out once, the values of a slice stay where they are while it is counted, joined and sorted.
+    sliced = counted.withColumn("slice", _slice(F.col("value"), slices)).repartition("key", "slice")
 
     group = Window.partitionBy("key")
     so_far = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
@@ -50,7 +59,7 @@ def quantiles(values: DataFrame, keys: list[str], value: str, percents: dict[str
         "key", "slice", "rows", "greatest", "name", (F.col("place") - F.col("before")).alias("nth")
     )
 
-    in_order = Window.partitionBy("key", "name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("key", "slice", "name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     # Spark takes values unpacked from nested columns for few and would broadcast all of them, so the join has to be a merge.
     chosen = sliced.join(marks.hint("merge"), ["key", "slice"])
     reached = chosen.withColumn("reached", F.sum("n").over(in_order)).where("reached >= nth")

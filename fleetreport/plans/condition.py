@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetreport.functions.text import folder_day, generated_at
-from fleetreport.operators.quantiles import quantiles
+from fleetreport.operators.quantiles import FEW_SLICES, quantiles
 from fleetreport.operators.readings import sample_numbers
 from fleetreport.operators.samples import parameter_lookup
 from fleetreport.operators.staging import filter_periodic
@@ -56,8 +56,12 @@ def peer_deviation(spark: SparkSession, folder: str) -> DataFrame:
     model and ``spread`` the middle distance from it, so that each piece of equipment
     weighs the same.  ``deviation`` counts in spreads and is null where there is none.
     """
-    numbers = sample_numbers(tables.spread(tables.messages(spark, folder)), tables.catalogue(spark, folder), "equipmentid", "rel_smn")
-    levels = quantiles(numbers, ["equipmentid", "rel_smn", "spn"], "number", {"level": 50})
+    equipment = ["equipmentid", "rel_smn"]
+    numbers = sample_numbers(tables.spread(tables.messages(spark, folder)), tables.catalogue(spark, folder), *equipment, by_day=True)
+    # Equal numbers of a day lie side by side; the last one in order of time tells how many there are.
+    equal = Window.partitionBy(*equipment, "day", "spn", "number").orderBy("time")
+    counted = numbers.select("*", F.row_number().over(equal).alias("times"), F.lead("time").over(equal).alias("next")).where("next is null")
+    levels = quantiles(counted, [*equipment, "spn"], "number", {"level": 50}, "times", FEW_SLICES)
     # A model has one level for each piece of equipment.
     peers = "over (partition by rel_smn, spn)"
     return (

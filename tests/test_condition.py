@@ -12,7 +12,7 @@ from brute_force import render
 from test_history import instant, utc
 from test_readings import as_number, periodic, values
 
-from fleetreport.operators.quantiles import quantiles
+from fleetreport.operators.quantiles import FEW_SLICES, SLICES, quantiles
 from fleetreport.plans import condition
 
 
@@ -118,7 +118,8 @@ def test_delivery_delays(spark, folder):
         assert found[key] == pytest.approx((len(own), *least, own[-1]))
 
 
-def test_quantiles_of_odd_groups(spark):
+@pytest.mark.parametrize("times, slices", [(None, SLICES), ("count", SLICES), ("count", FEW_SLICES)])
+def test_quantiles_of_odd_groups(spark, times, slices):
     # Made-up values: a null key, ties, one value only, nulls, far outliers and the widest range of doubles.
     groups = {
         None: [3.0, 1.0, 2.0, 2.0],
@@ -127,8 +128,11 @@ def test_quantiles_of_odd_groups(spark):
         "outlier": [float(i) for i in range(999)] + [1e12],
         "widest": [-1.7e308, 0.0, 5e-324, 1.7e308],
     }
-    rows = [(key, value) for key, own in groups.items() for value in own] + [("ties", None), ("nothing", None)]
-    found = quantiles(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", {"low": 1, "mid": 50, "high": 95, "top": 100}).collect()
+    rows = [(key, value, i % 2) for key, own in groups.items() for i, value in enumerate(own)] + [("ties", None, 0), ("nothing", None, 0)]
+    values = spark.createDataFrame(rows, "k string, v double, part int")
+    # Counted in two parts, equal values still take two rows.
+    given = values.groupBy("k", "v", "part").count() if times else values
+    found = quantiles(given, ["k"], "v", {"low": 1, "mid": 50, "high": 95, "top": 100}, times, slices).collect()
     assert {r.k for r in found} == set(groups)
     for r in found:
         own = sorted(groups[r.k])
@@ -145,3 +149,13 @@ def test_quantiles_work_out_the_values_once_and_never_broadcast_them(spark, caps
     assert sorted(map(tuple, found.collect())) == [(k, 50000, 50000.0, 25000.0) for k in range(4)]
     found.explain()
     assert "ReusedExchange" in capsys.readouterr().out
+
+
+def test_quantiles_shuffle_counted_values_once(spark, capsys):
+    values = spark.range(9000).selectExpr("id % 9 as k", "cast(id as double) as v", "1L as n")
+    found = quantiles(values, ["k"], "v", {"mid": 50}, "n", FEW_SLICES)
+    assert sorted(map(tuple, found.collect())) == [(k, 1000, 8991.0 + k, 4491.0 + k) for k in range(9)]
+    found.explain()
+    final = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    # The values, what their slices hold, the slices looked for, and the result.
+    assert final.count("+- Exchange hashpartitioning") == 4 and final.count("ReusedExchange") == 1
