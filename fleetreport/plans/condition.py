fault_lead_up: bring faults and readings together in one shuffle

Symptom: On 0.09 GB of messages fault_lead_up wrote 380 MB of shuffle data, about four times its input.
Evidence: Readings and faults were dealt out by equipment, parameter and time, 224 MB, which tore the readings of a message apart; every fault asked in two slots of time, and a second shuffle of 155 MB joined the two answers.
Fix: Time is cut into stretches of two windows, and the readings that faults of the next stretch may need are given to both. A fault thus finds its answer in one place, and the second shuffle is gone. Parameters that the catalogue doesn't list are dropped before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 992 -> 822 s, shuffle 4.69 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 352 -> 537 MB; at 6 GB of input CPU 4777 -> 3732 s, shuffle 28.50 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 4.78 GB, longest task 52 -> 50 s, peak JVM execution memory of a task 554 -> 705 MB; with hot keys, at 1 GB of input CPU 1037 -> 852 s, shuffle 4.69 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 42 -> 44 s, peak JVM execution memory of a task 352 -> 537 MB.

@@ -20,6 +20,9 @@ from fleetreport.sources import tables
 
 FAULT_SAMPLING = "FaultSnapshot"
 
+# More windows let fewer readings count for two stretches, but leave more of a busy piece of equipment to one task.
+WINDOWS_IN_STRETCH = 2
+
 # The legs of a message's way, each with the columns that tell when it began and ended.
 LEGS = {
     "sent": ("frm_gen_ts", "comm_ts"),
@@ -112,34 +115,42 @@ def parameter_drift(spark: SparkSession, folder: str) -> DataFrame:
 def fault_lead_up(spark: SparkSession, folder: str, window: timedelta = timedelta(hours=24)) -> DataFrame:
     """For every fault snapshot, what the equipment last read on each catalogue parameter within ``window`` before it.
 
-    Time is cut into slots as long as the window, so what a fault asks for lies in its
-    own slot or in the one before.  Faults are sorted among the readings of both, and
-    take the latest one that precedes them: no fault is ever paired with all the
-    readings of its window, and busy equipment is split by slot and parameter.
+    Time is cut into stretches of a few windows.  A reading that faults of the next
+    stretch may still ask for is given to that one too, so every fault finds all it needs
+    in its own stretch.  There faults are sorted among the readings and take the latest one
+    that precedes them: no fault is ever paired with all the readings of its window, and
+    busy equipment is split by stretch.
     """
     length = window // timedelta(microseconds=1)
-    slot = F.expr(f"(unix_micros(at) - pmod(unix_micros(at), {length})) div {length}")
+
+    def stretch(micros: Column) -> Column:
+        return F.floor(micros / (WINDOWS_IN_STRETCH * length))
+
+    at = F.unix_micros("at")
     dated = tables.messages(spark, folder).withColumn("at", generated_at(F.col("frm_gen_ts"))).where("equipmentid is not null and at is not null")
     found = parameter_lookup(filter_periodic(tables.spread(dated)), "equipmentid", "at", "uuid")
-    readings = found.select("equipmentid", "spn", "at", slot.alias("slot"), F.struct("at", "uuid", "value").alias("reading"))
 
     parameter = F.struct("position", F.col("spn").cast("string").alias("spn"), "name", "unit")
     listed = tables.catalogue(spark, folder).agg(F.collect_list(parameter)).scalar()
+    wanted = found.where(F.array_contains(listed["spn"], F.col("spn")))
+    readings = wanted.select("*", F.explode(F.sequence(stretch(at), stretch(at + length))).alias("stretch"), F.lit(False).alias("is_fault"))
     faults = dated.where(F.col("datasamplingconfigid") == FAULT_SAMPLING).select("uuid", "equipmentid", "at").distinct()
-    asked = faults.select("*", F.inline(listed)).select(
-        "equipmentid", "spn", "at", F.explode(F.array(slot, slot - 1)).alias("slot"), F.struct("uuid", "position", "name", "unit").alias("fault")
-    )
+    asked = faults.select("*", F.inline(F.array_distinct(listed)), stretch(at).alias("stretch"), F.lit(True).alias("is_fault"))
 
+    # Dealt out without the parameter, what one message holds stays together and compresses well.
+    dealt = readings.unionByName(asked, allowMissingColumns=True).repartition("equipmentid", "stretch")
+    reading = F.when(~F.col("is_fault"), F.struct("at", "uuid", "value")).alias("reading")
+    fault = F.when(F.col("is_fault"), F.struct("uuid", "position", "name", "unit")).alias("fault")
+    events = dealt.select("equipmentid", "stretch", "spn", "at", reading, fault)
     # A reading taken at the instant of a fault comes after it.
-    before = Window.partitionBy("equipmentid", "spn", "slot").orderBy("at", F.col("reading").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    events = readings.unionByName(asked, allowMissingColumns=True).withColumn("latest", F.max("reading").over(before))
-    in_window = F.unix_micros("latest.at") >= F.unix_micros("at") - length
+    before = Window.partitionBy("equipmentid", "stretch", "spn").orderBy("at", F.col("reading").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    in_window = F.unix_micros("latest.at") >= at - length
     return (
-        events.where("fault is not null")
-        .groupBy("fault", "equipmentid", F.col("at").alias("fault_at"), "spn")
-        .agg(F.max(F.when(in_window, F.col("latest"))).alias("latest"))
+        events.withColumn("latest", F.max("reading").over(before))
+        .where("fault is not null")
+        .withColumn("latest", F.when(in_window, F.col("latest")))
         .select(
-            "fault.uuid", "equipmentid", "fault_at", "fault.position", "spn", "fault.name", "fault.unit",
+            "fault.uuid", "equipmentid", F.col("at").alias("fault_at"), "fault.position", "spn", "fault.name", "fault.unit",
             "latest.value", F.col("latest.at").alias("read_at"), F.col("latest.uuid").alias("reading_uuid"),
         )
     )

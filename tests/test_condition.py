@@ -1,5 +1,6 @@
 """Condition and delivery jobs against plain Python over the same messages."""
 
+import json
 import math
 import os
 from collections import defaultdict
@@ -102,6 +103,40 @@ def test_fault_lead_up(spark, folder, window):
     assert found == expected and len(rows) == len(expected) > 0
 
 
+def test_fault_lead_up_across_stretches(spark, tmp_path, capsys):
+    # Made-up messages: all come twice, some lack a key or samples, and a new stretch begins with June 2nd.
+    def message(uuid, equipment, at, kind, values=None):
+        samples = values and json.dumps([{"convertedEquipmentParameters": [{"parameters": values}]}])
+        return uuid, equipment, at, kind, samples
+
+    messages = [
+        message("r1", "A", "2024-06-01T05:00:00Z", "Periodic1", {"7": 1}),
+        message("r2", "A", "2024-06-01T06:00:00Z", "Periodic1", {"7": 2, "9": 5}),
+        message("r3", "A", "2024-06-02T00:00:00Z", "Periodic1", {"8": None}),
+        message("r4", None, "2024-06-02T05:00:00Z", "Periodic1", {"7": 4}),
+        message("r5", "A", "2024-06-02T05:00:00Z", "Periodic1"),
+        message("f1", "A", "2024-06-02T00:00:00Z", "FaultSnapshot"),
+        message("f2", "A", "2024-06-02T06:00:00Z", "FaultSnapshot"),
+        message("f3", "A", "2024-06-02T06:00:01Z", "FaultSnapshot"),
+        message("f4", None, "2024-06-02T06:00:00Z", "FaultSnapshot"),
+        message("f5", "A", "no time", "FaultSnapshot"),
+    ]
+    columns = "uuid string, equipmentid string, frm_gen_ts string, datasamplingconfigid string, samples string"
+    spark.createDataFrame(messages * 2, columns).write.parquet(f"{tmp_path}/telemetry_messages.parquet")
+    listed = [(1, "7", "speed", None), (1, "7", "speed", None), (2, "8", "load", "%"), (3, None, "none", "")]
+    spark.createDataFrame(listed, "position int, spn string, name string, unit string").write.parquet(f"{tmp_path}/parameter_catalogue.parquet")
+
+    found = condition.fault_lead_up(spark, str(tmp_path))
+    assert sorted((r.uuid, r.position, r.value, r.reading_uuid) for r in found.collect()) == [
+        ("f1", 1, "2", "r2"), ("f1", 2, None, None), ("f1", 3, None, None),
+        ("f2", 1, "2", "r2"), ("f2", 2, "None", "r3"), ("f2", 3, None, None),
+        ("f3", 1, None, None), ("f3", 2, "None", "r3"), ("f3", 3, None, None),
+    ]
+    condition.fault_lead_up(spark, str(tmp_path)).explain()
+    # One shuffle makes the faults distinct, one brings them and the readings together.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_delivery_delays(spark, folder):
     delays = defaultdict(list)
     for m in table(spark, folder, "telemetry_messages"):
